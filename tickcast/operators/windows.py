@@ -25,6 +25,13 @@ WINDOW_SIZE = 100
 FEATURES = ("log_return", "realized_volatility", "prices", "vols")
 
 
+def fit_tasks(spark) -> int:
+    """Partitions for stages that fit models: the session's shuffle partitions, and at
+    least two per core so a slow chunk does not hold up the stage."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, 2 * spark.sparkContext.defaultParallelism)
+
+
 def halo_for(features: Iterable[str], size: int = WINDOW_SIZE) -> int:
     """Ticks of history a chunk needs so that the requested windows are exact."""
     features = set(features)
@@ -37,11 +44,17 @@ def halo_for(features: Iterable[str], size: int = WINDOW_SIZE) -> int:
 
 def trailing_windows(numbered: DataFrame, key: str | Sequence[str] = "symbol",
                      features: Iterable[str] = FEATURES, size: int = WINDOW_SIZE,
-                     chunk_rows: int = DEFAULT_CHUNK_ROWS, ordinal: str = "k") -> DataFrame:
+                     chunk_rows: int = DEFAULT_CHUNK_ROWS, ordinal: str = "k",
+                     tasks: int | None = None) -> DataFrame:
     """Add the requested window columns to ticks numbered by ``number_in_order``.
 
     ``features`` is any of ``log_return``, ``realized_volatility``, ``prices`` and
     ``vols``; rows keep all their columns. Needs ``price`` and the ordinal.
+
+    ``tasks`` fixes the number of (symbol, chunk) partitions. Use it when the
+    windows feed CPU-heavy work such as model fits: adaptive execution sizes
+    partitions by bytes and would otherwise merge a few megabytes of windows,
+    hours of fitting, into one task.
     """
     keys = [key] if isinstance(key, str) else list(key)
     features = list(features)
@@ -50,6 +63,8 @@ def trailing_windows(numbered: DataFrame, key: str | Sequence[str] = "symbol",
         raise ValueError(f"unknown window features {sorted(unknown)}")
     halo = halo_for(features, size)
     chunked = chunk_by_ordinal(numbered, halo=halo, chunk_rows=max(chunk_rows, halo + 1), ordinal=ordinal)
+    if tasks:
+        chunked = chunked.repartition(tasks, *keys, "_chunk")
     w = Window.partitionBy(*keys, "_chunk").orderBy(ordinal)
     log_price = F.log(F.col("price"))
     out = chunked.withColumn("log_return", log_price - F.lag(log_price).over(w))
