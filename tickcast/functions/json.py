@@ -19,14 +19,25 @@ _FLOAT_TYPES = ("FLOAT", "DOUBLE")
 def is_json_object(text: Column) -> Column:
     """True when the whole text is exactly one JSON object; never null.
 
-    ``try_parse_json`` reads the first value and ignores what follows it, so the
-    text is also parsed as the only element of a JSON array: trailing text, a
-    second value or a truncated line then fails.
+    The text is tokenised as the only element of a JSON array, so trailing text,
+    a second value, a syntax error or a truncated line all fail, and it must open
+    with ``{``. This is one streaming pass with nothing materialised.
     """
-    parsed = F.try_parse_json(text)
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(parsed.isNotNull() & F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT")) & single,
-                      F.lit(False))
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
+    opens_object = text.rlike(r"^\s*\{")
+    return F.coalesce(single & opens_object, F.lit(False))
+
+
+def object_fields(text: Column, names: list[str]) -> Column:
+    """The named top-level fields of a JSON object as a struct of VARIANT values,
+    parsed once; null when the text is not exactly one JSON object.
+
+    Each VARIANT keeps the JSON type of its value, so the typed accessors below can
+    tell a quoted number from a number. A missing field is a SQL null, a JSON null
+    a VARIANT of type VOID.
+    """
+    schema = ", ".join(f"`{n}` VARIANT" for n in names)
+    return F.when(is_json_object(text), F.from_json(text, schema))
 
 
 def parse_object(text: Column) -> Column:
@@ -74,11 +85,15 @@ def as_string(value: Column) -> Column:
 
 
 def typed_field(obj: Column, name: str, kind: str) -> Column:
-    """Field ``name`` of the object when its JSON type is ``kind``, else null.
+    """Field ``name`` of a VARIANT object when its JSON type is ``kind``, else null.
 
     ``kind`` is ``string``, ``number`` (read as double) or ``integer`` (read as bigint).
     """
-    value = field(obj, name)
+    return typed_value(field(obj, name), kind)
+
+
+def typed_value(value: Column, kind: str) -> Column:
+    """A VARIANT value when its JSON type is ``kind`` (see ``typed_field``), else null."""
     if kind == "string":
         return F.when(is_string(value), as_string(value))
     if kind == "number":

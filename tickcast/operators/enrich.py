@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.operators.forecast import ensemble_forecast
-from tickcast.operators.ordering import DEFAULT_CHUNK_ROWS
+from tickcast.operators.ordering import FIT_CHUNK_ROWS
 from tickcast.operators.ticks import tick_ohlcv
 from tickcast.operators.windows import fit_tasks, trailing_windows
 from tickcast.schemas import ENRICHED_COLUMNS
@@ -25,7 +25,7 @@ def enrich_windows(windows: DataFrame, first_residual: str = "level", keep: tupl
 
 
 def enrich_numbered(numbered: DataFrame, first_residual: str = "level", keep: tuple[str, ...] = ("seq",),
-                    chunk_rows: int = DEFAULT_CHUNK_ROWS, emit: str | None = None) -> DataFrame:
+                    chunk_rows: int = FIT_CHUNK_ROWS, emit: str | None = None) -> DataFrame:
     """Enrich ticks numbered per symbol (``k``). With ``emit``, only rows where that
     boolean column is true are forecast and returned; the others serve as history."""
     windows = trailing_windows(numbered, features=["realized_volatility", "prices", "vols"], chunk_rows=chunk_rows,

@@ -18,18 +18,19 @@ def parse_frames(frames: DataFrame, value: str = "value") -> DataFrame:
     """Every frame line with ``parsed``, ``frame_type`` and ``trade_count`` added.
 
     ``frame_type`` is the top-level type when it is a JSON string; ``trade_count``
-    the length of ``data`` when it is an array; both null when not parsed.
-    A VARIANT column ``_obj`` keeps the parsed object for later steps.
+    the length of ``data`` when it is an array; both null when not parsed. The
+    line is parsed once; ``_data`` keeps the trades as VARIANT values.
     """
-    staged = frames.withColumn("_obj", js.parse_object(F.col(value)))
-    obj = F.col("_obj")
-    data = F.try_variant_get(obj, "$.data", "array<variant>")
+    text = F.col(value)
+    staged = frames.withColumns({
+        "parsed": js.is_json_object(text),
+        "_obj": js.object_fields(text, ["type", "data"]),
+    })
+    data = F.try_variant_get(F.col("_obj.data"), "$", "array<variant>")
     return staged.withColumns({
-        "parsed": obj.isNotNull(),
-        "frame_type": js.typed_field(obj, "type", "string"),
+        "frame_type": js.typed_value(F.col("_obj.type"), "string"),
         "_data": data,
-    }).withColumn("trade_count", F.size(F.col("_data")).cast("int")).withColumn(
-        "trade_count", F.when(F.col("_data").isNotNull(), F.col("trade_count")))
+    }).withColumn("trade_count", F.when(F.col("_data").isNotNull(), F.size(F.col("_data")).cast("int"))).drop("_obj")
 
 
 def rejected_frames(frames: DataFrame) -> DataFrame:
@@ -43,11 +44,13 @@ def explode_trades(frames: DataFrame) -> DataFrame:
     Columns added: ``position`` (0-based index in ``data``), ``symbol`` (s),
     ``price`` (p), ``volume`` (v) and ``trade_ms`` (t). A field that is missing,
     null or of the wrong JSON type is null. Frames received twice give their
-    trades twice, under each frame id.
+    trades twice, under each frame id. Non-trade frames emit no rows; the trade
+    array is generated directly (no separate filter), so each line is parsed once.
     """
     parsed = parse_frames(frames)
-    trades = parsed.where((F.col("frame_type") == F.lit("trade")) & F.col("_data").isNotNull())
-    exploded = trades.select(*frames.columns, F.posexplode("_data").alias("position", "_trade"))
+    is_trade = F.coalesce(F.col("frame_type") == F.lit("trade"), F.lit(False))
+    trades = F.when(is_trade, F.col("_data"))
+    exploded = parsed.select(*frames.columns, F.posexplode(trades).alias("position", "_trade"))
     t = F.col("_trade")
     return exploded.withColumns({
         "position": F.col("position").cast("int"),

@@ -31,7 +31,8 @@ def late_rows(df: DataFrame, key: str, arrival_order: Sequence[str], event_time:
     inside = Window.partitionBy(key, "_bucket").orderBy(*arrival_order)
     joined = staged.join(prefix, [key, "_bucket"], "inner")
     if distinct_on:
-        joined = joined.where(~F.coalesce(F.lag(distinct_on).over(inside) == F.col(distinct_on), F.lit(False)))
+        copy = F.coalesce(F.lag(distinct_on).over(inside) == F.col(distinct_on), F.lit(False))
+        joined = joined.withColumn("_copy", copy).where(~F.col("_copy")).drop("_copy")
     running = F.max(event_time).over(inside.rowsBetween(Window.unboundedPreceding, -1))
     latest = F.greatest(running, F.col("_before"))
     return (joined.withColumn("_latest", latest)

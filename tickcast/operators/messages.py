@@ -29,33 +29,44 @@ def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
 
     Adds ``symbol``, ``price``, ``volume``, ``trade_time`` (the epoch milliseconds
     as a microsecond timestamp, fractions kept) and ``_valid``. The record's own
-    ``timestamp`` column is left as it is.
+    ``timestamp`` column is left as it is. The payload is parsed once.
     """
-    staged = messages.withColumn("_obj", js.parse_object(message_text(F.col(value))))
-    obj = F.col("_obj")
+    fields = js.object_fields(message_text(F.col(value)), list(TICK_FIELDS))
+    staged = messages.withColumn("_obj", fields)
     decoded = staged.withColumns({
-        "symbol": js.typed_field(obj, "symbol", "string"),
-        "price": js.typed_field(obj, "price", "number"),
-        "volume": js.typed_field(obj, "volume", "number"),
-        "_ms": js.typed_field(obj, "timestamp", "number"),
+        "symbol": js.typed_value(F.col("_obj.symbol"), "string"),
+        "price": js.typed_value(F.col("_obj.price"), "number"),
+        "volume": js.typed_value(F.col("_obj.volume"), "number"),
+        "_ms": js.typed_value(F.col("_obj.timestamp"), "number"),
     }).withColumn("trade_time", epoch_ms_to_timestamp(F.col("_ms")))
     valid = (F.col("symbol").isNotNull() & F.col("volume").isNotNull() & F.col("trade_time").isNotNull()
              & is_positive_price(F.col("price")))
     return decoded.withColumn("_valid", F.coalesce(valid, F.lit(False))).drop("_obj", "_ms")
 
 
+def _keep_where(df: DataFrame, condition: str, columns: list[Column]) -> DataFrame:
+    """Rows where ``condition`` holds, projected to ``columns``, emitted by a generator.
+
+    A plain filter on decoded fields would be pushed below the decoding projection
+    and repeat the JSON parse once per field reference; emitting zero or one row per
+    record keeps the parse in one place.
+    """
+    return df.select(F.inline(F.when(F.col(condition), F.array(F.struct(*columns)))))
+
+
 def valid_messages(messages: DataFrame) -> DataFrame:
     """Usable messages as ticks: partition, offset, symbol, price, volume, timestamp
     (the trade time), plus the record time as ``record_timestamp``."""
     decoded = decode_messages(messages)
-    return decoded.where("_valid").select(
-        "partition", "offset", F.col("timestamp").alias("record_timestamp"),
-        "symbol", "price", "volume", F.col("trade_time").alias("timestamp"))
+    cols = [F.col("partition"), F.col("offset"), F.col("timestamp").alias("record_timestamp"),
+            F.col("symbol"), F.col("price"), F.col("volume"), F.col("trade_time").alias("timestamp")]
+    return _keep_where(decoded, "_valid", cols)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Quarantine: messages that cannot become ticks, with their topic position."""
-    return decode_messages(messages).where(~F.col("_valid")).select("partition", "offset", "value")
+    decoded = decode_messages(messages).withColumn("_rejected", ~F.col("_valid"))
+    return _keep_where(decoded, "_rejected", [F.col("partition"), F.col("offset"), F.col("value")])
 
 
 def encode_ticks(ticks: DataFrame) -> DataFrame:

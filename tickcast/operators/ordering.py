@@ -21,9 +21,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ticks per window partition for the chunked windows: big enough that the
-# copied halo is a small overhead, small enough to keep tasks short.
-DEFAULT_CHUNK_ROWS = 20_000
+# Ticks per window partition for the chunked windows. Plain windows use big
+# chunks, so the copied halo (at most 198 ticks) is well under 1% of the rows;
+# windows that feed model fits use small chunks, so that even a single symbol's
+# fits spread over many tasks (the halo rows are never fitted).
+DEFAULT_CHUNK_ROWS = 50_000
+FIT_CHUNK_ROWS = 2_000
 # Width of the time buckets used to number ticks; buckets are aligned to UTC
 # days so a day is always a whole number of buckets.
 DEFAULT_BUCKET = "hour"

@@ -232,3 +232,37 @@ SELECT seq, count(*) AS copies FROM trade_ticks GROUP BY seq HAVING count(*) > 1
 SUBSCRIBED_TICKS_SQL = """
 SELECT t.* FROM trade_ticks t WHERE t.symbol IN (SELECT symbol FROM instruments WHERE subscribed)
 """
+
+
+def late_tick_report(spark: SparkSession, root: str, seq_bucket: int = 1_000_000) -> DataFrame:
+    """Ticks loaded after a newer tick of the same symbol (lower seq, later trade time),
+    with how late they were in whole milliseconds. Copies of a seq count once."""
+    from tickcast.operators.lateness import late_rows
+
+    rows = _ticks(spark, root).where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
+    rows = rows.select("seq", "symbol", "timestamp")
+    bucket = F.floor(F.col("seq") / F.lit(seq_bucket))
+    late = late_rows(rows, "symbol", ["seq"], "timestamp", bucket, distinct_on="seq")
+    return late.select("seq", "symbol", "timestamp", "lateness_ms")
+
+
+def encode_tick_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Valid ticks serialised as topic records keyed by symbol (value is JSON text)."""
+    from tickcast.operators.messages import encode_ticks
+
+    valid = tk.valid_ticks(_ticks(spark, root)).dropDuplicates(["seq"])
+    return encode_ticks(valid).select("seq", "key", "value")
+
+
+LATE_TICK_REPORT_SQL = """
+WITH t AS (
+  SELECT DISTINCT ON (seq) seq, symbol, "timestamp" FROM trade_ticks
+  WHERE symbol IS NOT NULL AND "timestamp" IS NOT NULL
+), r AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY symbol ORDER BY seq
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM t
+)
+SELECT seq, symbol, "timestamp", CAST((epoch_us(latest) - epoch_us("timestamp")) // 1000 AS BIGINT) AS lateness_ms
+FROM r WHERE latest > "timestamp"
+"""

@@ -33,9 +33,20 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     """Streaming scan of the Parquet files of table ``name``.
 
     New files landing in the table's folder become new micro-batches. The schema
-    is always declared, as streaming file sources require.
+    is always declared, as streaming file sources require. A table stored as one
+    Parquet file is streamed from its parent folder with a file-name filter.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    if _is_file(spark, path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
