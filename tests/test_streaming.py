@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import shutil
+
 import pyarrow.parquet as pq
 
 from tests.oracle import assert_same_rows, duck_rows
@@ -86,3 +88,30 @@ def test_enrich_stream_writes_rows_in_fixed_order(spark, sf_small, scratch):
     # A run with no new input writes no new batch folder.
     batches = [d for d in os.listdir(out) if d.startswith("batch_id=")]
     assert len(batches) >= 1
+
+
+def test_stream_resumes_from_rebuilt_state(spark, sf_small, scratch):
+    from tickcast.plans.messages import run_rebuild_state
+
+    paths = _split_in_arrival_order(sf_small, scratch, 2)
+    first_half = os.path.join(scratch, "first")
+    os.makedirs(first_half)
+    os.rename(_staged(paths[0]), os.path.join(first_half, "tick_messages.parquet"))
+    state = os.path.join(scratch, "state")
+    run_rebuild_state(spark, first_half, state)
+    # A new stream, without checkpoint, over the second half only, seeded with the state.
+    _land(paths[1])
+    out = os.path.join(scratch, "history")
+    messages = read_table_stream(spark, scratch, "tick_messages")
+    jobs.await_all([jobs.history_stream(messages, out, os.path.join(scratch, "ck"),
+                                        seed=jobs.read_state_stream(spark, state))])
+    got = spark.read.parquet(out).select("partition", "offset", "symbol", "prices", "vols")
+    # The whole table's history, restricted to the second half's messages.
+    whole = os.path.join(scratch, "whole")
+    os.makedirs(whole)
+    shutil.copy(os.path.join(sf_small, "tick_messages.parquet"), os.path.join(whole, "tick_messages.parquet"))
+    second = pq.read_table(paths[1]).select(["partition", "offset"]).to_pylist()
+    keys = ",".join(f"({r['partition']},{r['offset']})" for r in second)
+    sql = (f"SELECT * FROM ({STREAM_PRICE_HISTORY_SQL}) h "
+           f'WHERE ("partition", "offset") IN (SELECT * FROM (VALUES {keys}) v(a, b))')
+    assert_same_rows(got, whole, sql)

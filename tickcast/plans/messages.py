@@ -59,6 +59,14 @@ def rebuild_stream_state(spark: SparkSession, root: str) -> DataFrame:
         "symbol", F.col("_total").alias("ticks"), "prices", "vols")
 
 
+def run_rebuild_state(spark: SparkSession, root: str, state_path: str) -> None:
+    """Write every symbol's history rebuilt from the whole topic, so a stream started
+    at the topic's end can continue it (``streaming.jobs.read_state_stream``)."""
+    from tickcast.sources.sinks import refresh_table
+
+    refresh_table(rebuild_stream_state(spark, root), state_path)
+
+
 # Reference SQL (DuckDB). JSON types: a number is BIGINT, UBIGINT or DOUBLE, text is VARCHAR.
 DECODED_MESSAGES_SQL = """
 WITH m AS (

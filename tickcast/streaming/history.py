@@ -19,6 +19,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickcast.schemas import HISTORY_STATE
@@ -72,23 +73,44 @@ HISTORY_OUTPUT_FIELDS = [
 ]
 
 
-def make_history_function(order: Sequence[str], passthrough: Sequence[str], size: int = WINDOW_SIZE):
+SEED_COLUMNS = ("_seed_ticks", "_seed_prices", "_seed_vols")
+
+
+def make_history_function(order: Sequence[str], passthrough: Sequence[str], size: int = WINDOW_SIZE,
+                          seeded: bool = False):
     """State function for ``applyInPandasWithState``: sorts a symbol's rows of the
     micro-batch by ``order``, rolls the history and emits one row per tick with the
-    ``passthrough`` columns, its ordinal ``k``, volatility and both windows."""
+    ``passthrough`` columns, its ordinal ``k``, volatility and both windows.
+
+    With ``seeded``, rows carrying ``_seed_*`` values are saved histories (see
+    ``seed_rows``): they start a symbol's state when it has none yet, and a state
+    already in the checkpoint wins over them.
+    """
     order = list(order)
     passthrough = list(passthrough)
 
     def advance(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(frames), ignore_index=True)
-        if batch.empty:
-            return
-        batch = batch.sort_values(order, kind="stable").reset_index(drop=True)
+        seeds = None
+        if seeded:
+            is_seed = batch["_seed_ticks"].notna()
+            seeds = batch[is_seed]
+            batch = batch[~is_seed]
         if state.exists:
             ticks, prices, vols = state.get
             prices, vols = list(prices), list(vols)
+        elif seeds is not None and len(seeds):
+            last = seeds.iloc[-1]
+            ticks = int(last["_seed_ticks"])
+            prices = [float(v) for v in last["_seed_prices"]]
+            vols = [float(v) for v in last["_seed_vols"]]
         else:
             ticks, prices, vols = 0, [], []
+        if batch.empty:
+            if seeds is not None and len(seeds) and not state.exists:
+                state.update((int(ticks), prices[-size:], vols[-size:]))
+            return
+        batch = batch.sort_values(order, kind="stable").reset_index(drop=True)
         windows, vol_windows, vols_new, prices_tail, vols_tail = roll_history(
             prices, vols, batch["price"].to_numpy(dtype=np.float64), size)
         out = batch[passthrough].copy()
@@ -102,17 +124,32 @@ def make_history_function(order: Sequence[str], passthrough: Sequence[str], size
     return advance
 
 
+def seed_rows(ticks: DataFrame, seed: DataFrame, key: str = "symbol") -> DataFrame:
+    """Union a tick stream with saved histories (key, ticks, prices, vols) as seed rows."""
+    array = T.ArrayType(T.DoubleType())
+    tick_side = ticks.select(*ticks.columns, F.lit(None).cast("bigint").alias("_seed_ticks"),
+                             F.lit(None).cast(array).alias("_seed_prices"), F.lit(None).cast(array).alias("_seed_vols"))
+    seed_side = seed.select(
+        *[F.col(key) if c == key else F.lit(None).cast(ticks.schema[c].dataType).alias(c) for c in ticks.columns],
+        F.col("ticks").cast("bigint").alias("_seed_ticks"), F.col("prices").alias("_seed_prices"),
+        F.col("vols").alias("_seed_vols"))
+    return tick_side.unionByName(seed_side)
+
+
 def stream_history(ticks: DataFrame, order: Sequence[str], passthrough: Sequence[str],
-                   key: str = "symbol", size: int = WINDOW_SIZE) -> DataFrame:
+                   key: str = "symbol", size: int = WINDOW_SIZE, seed: DataFrame | None = None) -> DataFrame:
     """Carry each symbol's history across micro-batches of a streaming tick frame.
 
     Needs ``price`` and the ``order`` columns; emits the ``passthrough`` columns
     (which must include the key) plus ``k``, ``realized_volatility``, ``prices``
-    and ``vols``. The output is append-only.
+    and ``vols``. The output is append-only. ``seed`` is an optional stream of
+    saved histories (key, ticks, prices, vols), such as a state table rebuilt from
+    the whole topic, so that a stream started at the topic's end continues them.
     """
     from tickcast.session import ship_package
 
     ship_package(ticks.sparkSession)
     schema = T.StructType([ticks.schema[c] for c in passthrough] + HISTORY_OUTPUT_FIELDS)
-    func = make_history_function(order, passthrough, size)
-    return ticks.groupBy(key).applyInPandasWithState(func, schema, HISTORY_STATE, "append", "NoTimeout")
+    func = make_history_function(order, passthrough, size, seeded=seed is not None)
+    source = seed_rows(ticks, seed, key) if seed is not None else ticks
+    return source.groupBy(key).applyInPandasWithState(func, schema, HISTORY_STATE, "append", "NoTimeout")

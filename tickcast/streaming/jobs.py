@@ -89,17 +89,32 @@ def decode_stream(messages: DataFrame, ticks_path: str, quarantine_path: str, ch
     ]
 
 
-def message_history(messages: DataFrame) -> DataFrame:
+def message_history(messages: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     """Usable messages with each symbol's history carried in checkpointed state,
-    ordered by record time, partition and offset; repeats are separate ticks."""
+    ordered by record time, partition and offset; repeats are separate ticks.
+    ``seed`` optionally streams saved histories (see ``read_state_stream``)."""
     ticks = msg.valid_messages(messages)
     return stream_history(ticks, MESSAGE_ORDER,
-                          ["symbol", "partition", "offset", "record_timestamp", "price", "volume", "timestamp"])
+                          ["symbol", "partition", "offset", "record_timestamp", "price", "volume", "timestamp"],
+                          seed=seed)
 
 
-def history_stream(messages: DataFrame, out_path: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+def read_state_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Saved per-symbol histories (symbol, ticks, prices, vols) as a stream, to seed
+    ``message_history`` when a job restarts without its checkpoint."""
+    from pyspark.sql import types as T
+
+    schema = T.StructType([
+        T.StructField("symbol", T.StringType()), T.StructField("ticks", T.LongType()),
+        T.StructField("prices", T.ArrayType(T.DoubleType())), T.StructField("vols", T.ArrayType(T.DoubleType())),
+    ])
+    return spark.readStream.schema(schema).parquet(path)
+
+
+def history_stream(messages: DataFrame, out_path: str, checkpoint: str, trigger: Trigger = Trigger(),
+                   seed: DataFrame | None = None) -> StreamingQuery:
     """Per-tick volatility and both windows, appended to a file sink."""
-    hist = message_history(messages).select("partition", "offset", "symbol", "k", "realized_volatility",
+    hist = message_history(messages, seed).select("partition", "offset", "symbol", "k", "realized_volatility",
                                             "prices", "vols")
     return _file_sink(hist, out_path, checkpoint, trigger)
 
