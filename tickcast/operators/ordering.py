@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 # windows that feed model fits use small chunks, so that even a single symbol's
 # fits spread over many tasks (the halo rows are never fitted).
 DEFAULT_CHUNK_ROWS = 50_000
-FIT_CHUNK_ROWS = 2_000
+FIT_CHUNK_ROWS = 1_000
 # Width of the time buckets used to number ticks; buckets are aligned to UTC
 # days so a day is always a whole number of buckets.
 DEFAULT_BUCKET = "hour"
