@@ -133,3 +133,15 @@ def test_day_windows_reach_into_earlier_days(spark):
     got = day.where("_on_day").select(*cols)
     assert got.count() == on_day.count() > 0
     assert got.exceptAll(on_day.select(*cols)).count() == 0
+
+
+def test_heavy_hours_are_ranked_by_second(spark):
+    # 600 ticks inside one hour, with a bucket budget of 100 rows, so that hour is split
+    # into seconds; ordinals and windows must not change.
+    rows = tick_rows([100 + (i % 11) * 0.5 for i in range(600)], step_ms=250)
+    ticks = ticks_frame(spark, rows)
+    fine = trailing_windows(ordered_ticks(ticks, max_bucket_rows=100), features=["realized_volatility", "vols"])
+    coarse = trailing_windows(ordered_ticks(ticks), features=["realized_volatility", "vols"])
+    cols = ["seq", "k", "realized_volatility", "vols"]
+    assert fine.count() == 600
+    assert fine.select(*cols).exceptAll(coarse.select(*cols)).count() == 0

@@ -32,10 +32,35 @@ FIT_CHUNK_ROWS = 1_000
 DEFAULT_BUCKET = "hour"
 
 
+# Rows a (key, bucket) group may hold before its bucket is split into seconds.
+MAX_BUCKET_ROWS = 2_000_000
+
+
 def time_bucket(ts: Column, unit: str = DEFAULT_BUCKET) -> Column:
     return F.date_trunc(unit, ts)
 
 
+def with_adaptive_bucket(df: DataFrame, key: str | Sequence[str], ts: str, unit: str = DEFAULT_BUCKET,
+                         fine_unit: str = "second", max_rows: int = MAX_BUCKET_ROWS,
+                         name: str = "_tb") -> DataFrame:
+    """Add a time bucket column that is ``unit`` wide, or ``fine_unit`` wide inside the
+    (key, ``unit``) groups holding more than ``max_rows`` rows.
+
+    The row number inside a bucket is one sort per bucket, so a bucket must stay
+    small however dense a hot key's trading gets. The list of heavy groups is a
+    partial-then-final count, tiny (usually empty), and joined back by the
+    planner's size-checked broadcast. Both widths are aligned to UTC days and the
+    bucket never decreases along time order.
+    """
+    keys = _key_cols(key)
+    coarse = F.date_trunc(unit, F.col(ts))
+    heavy = (df.groupBy(*keys, coarse.alias("_coarse")).agg(F.count(F.lit(1)).alias("_rows"))
+             .where(F.col("_rows") > F.lit(max_rows)).select(*keys, "_coarse", F.lit(True).alias("_heavy")))
+    marked = df.withColumn("_coarse", coarse).join(heavy, [*keys, "_coarse"], "left")
+    bucket = F.when(F.col("_heavy"), F.date_trunc(fine_unit, F.col(ts))).otherwise(F.col("_coarse"))
+    return marked.withColumn(name, bucket).drop("_coarse", "_heavy")
+
+
 def _key_cols(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 

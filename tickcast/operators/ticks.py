@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.functions.ticks import is_valid_tick
-from tickcast.operators.ordering import DEFAULT_BUCKET, bucket_counts, number_in_order, time_bucket
+from tickcast.operators.ordering import (
+    DEFAULT_BUCKET,
+    MAX_BUCKET_ROWS,
+    bucket_counts,
+    number_in_order,
+    with_adaptive_bucket,
+)
 
 TICK_ORDER = ("timestamp", "seq")
 TICK_COLUMNS = ("seq", "symbol", "price", "volume", "timestamp")
@@ -22,19 +28,26 @@ def invalid_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where(~is_valid_tick())
 
 
+def bucketed_valid_ticks(ticks: DataFrame, bucket_unit: str = DEFAULT_BUCKET,
+                         max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+    """Valid ticks with their time bucket ``_tb`` (see ``with_adaptive_bucket``)."""
+    return with_adaptive_bucket(valid_ticks(ticks), "symbol", "timestamp", bucket_unit, max_rows=max_bucket_rows)
+
+
 def ordered_ticks(ticks: DataFrame, bucket_unit: str = DEFAULT_BUCKET, counts: DataFrame | None = None,
-                  ordinal: str = "k") -> DataFrame:
+                  ordinal: str = "k", max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
     """Valid ticks, one per ``seq``, with their 1-based ordinal ``k`` per symbol in
     (timestamp, seq) order and the symbol's tick count ``_total``."""
-    valid = valid_ticks(ticks)
-    return number_in_order(valid, "symbol", TICK_ORDER, time_bucket(F.col("timestamp"), bucket_unit),
-                           distinct_on="seq", counts=counts, ordinal=ordinal)
+    bucketed = bucketed_valid_ticks(ticks, bucket_unit, max_bucket_rows)
+    return number_in_order(bucketed, "symbol", TICK_ORDER, F.col("_tb"), distinct_on="seq", counts=counts,
+                           ordinal=ordinal).drop("_tb")
 
 
-def valid_tick_counts(ticks: DataFrame, bucket_unit: str = DEFAULT_BUCKET) -> DataFrame:
+def valid_tick_counts(ticks: DataFrame, bucket_unit: str = DEFAULT_BUCKET,
+                      max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
     """``bucket_counts`` of the valid ticks, each ``seq`` counted once."""
-    return bucket_counts(valid_ticks(ticks), "symbol", time_bucket(F.col("timestamp"), bucket_unit),
-                         distinct_on="seq")
+    bucketed = bucketed_valid_ticks(ticks, bucket_unit, max_bucket_rows)
+    return bucket_counts(bucketed, "symbol", F.col("_tb"), distinct_on="seq")
 
 
 def tick_ohlcv(ticks: DataFrame, price: Column | str = "price") -> DataFrame:

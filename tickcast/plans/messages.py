@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickcast.operators import messages as msg
 from tickcast.operators.lateness import late_rows
-from tickcast.operators.ordering import DEFAULT_BUCKET, number_in_order, time_bucket
+from tickcast.operators.ordering import DEFAULT_BUCKET, number_in_order, with_adaptive_bucket
 from tickcast.operators.windows import trailing_windows
+from tickcast.session import checkpoint_root
 from tickcast.sources.tables import read_table
 
 # Order of a symbol's messages as the stream sees them: record time, then position.
@@ -35,18 +36,26 @@ def duplicate_tick_messages(spark: SparkSession, root: str) -> DataFrame:
     return msg.duplicate_messages(_messages(spark, root))
 
 
+def decoded_once(messages: DataFrame) -> DataFrame:
+    """Usable messages decoded once and saved as a checkpoint in the shared checkpoint
+    folder, for jobs that read them in several branches: parsing the raw payloads
+    is the expensive part, and the decoded rows are much narrower."""
+    checkpoint_root(messages.sparkSession)
+    return msg.valid_messages(messages).checkpoint(eager=True)
+
+
 def late_message_report(spark: SparkSession, root: str, bucket_unit: str = DEFAULT_BUCKET) -> DataFrame:
     """Valid messages that arrived after a newer trade of the same symbol, with how late."""
-    ticks = msg.valid_messages(_messages(spark, root))
-    late = late_rows(ticks, "symbol", ARRIVAL_ORDER, "timestamp", time_bucket(F.col("record_timestamp"), bucket_unit))
+    ticks = with_adaptive_bucket(decoded_once(_messages(spark, root)), "symbol", "record_timestamp", bucket_unit)
+    late = late_rows(ticks, "symbol", ARRIVAL_ORDER, "timestamp", F.col("_tb"))
     return late.select("partition", "offset", "symbol", "timestamp", "lateness_ms")
 
 
 def ordered_messages(messages: DataFrame, bucket_unit: str = DEFAULT_BUCKET) -> DataFrame:
     """Valid messages with their 1-based ordinal ``k`` per symbol in arrival order
     and the symbol's count ``_total``. Repeated messages are separate ticks."""
-    ticks = msg.valid_messages(messages)
-    return number_in_order(ticks, "symbol", ARRIVAL_ORDER, time_bucket(F.col("record_timestamp"), bucket_unit))
+    ticks = with_adaptive_bucket(decoded_once(messages), "symbol", "record_timestamp", bucket_unit)
+    return number_in_order(ticks, "symbol", ARRIVAL_ORDER, F.col("_tb")).drop("_tb")
 
 
 def rebuild_stream_state(spark: SparkSession, root: str) -> DataFrame:
