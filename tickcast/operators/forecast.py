@@ -22,7 +22,7 @@ from tickcast.operators import kernels
 from tickcast.session import ship_package
 
 # Windows per kernel call: bounds the Python worker's memory whatever the Arrow batch size.
-KERNEL_SLICE = 2048
+KERNEL_SLICE = 512
 
 ENSEMBLE_TYPE = T.StructType([
     T.StructField("final_forecast", T.DoubleType()),

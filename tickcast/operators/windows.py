@@ -27,10 +27,10 @@ FEATURES = ("log_return", "realized_volatility", "prices", "vols")
 
 def fit_tasks(spark) -> int:
     """Partitions for stages that fit models: the session's shuffle partitions, and at
-    least four per core, so that chunks hashed onto the same partition do not hold
+    least eight per core, so that chunks hashed onto the same partition do not hold
     up the stage."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(configured, 4 * spark.sparkContext.defaultParallelism)
+    return max(configured, 8 * spark.sparkContext.defaultParallelism)
 
 
 def halo_for(features: Iterable[str], size: int = WINDOW_SIZE) -> int:
