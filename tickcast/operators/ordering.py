@@ -77,12 +77,7 @@ def bucket_counts(df: DataFrame, key: str | Sequence[str], bucket: Column,
     counted = df.select(*keys, bucket.alias("_bucket"), *( [distinct_on] if distinct_on else []))
     agg = F.count_distinct(distinct_on) if distinct_on else F.count(F.lit(1))
     counts = counted.groupBy(*keys, "_bucket").agg(agg.alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(
-        *keys, "_bucket", "_n",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias("_start"),
-        F.sum("_n").over(Window.partitionBy(*keys)).cast("bigint").alias("_total"),
-    )
+    return _offsets(counts, keys)
 
 
 def number_in_order(df: DataFrame, key: str | Sequence[str], order: Sequence[str], bucket: Column,
@@ -97,23 +92,21 @@ def number_in_order(df: DataFrame, key: str | Sequence[str], order: Sequence[str
     table; rows of buckets missing from it are dropped.
     """
     keys = _key_cols(key)
-    if counts is None:
-        counts = bucket_counts(df, keys, bucket, distinct_on)
-    offsets = counts.select(*keys, "_bucket", "_start", "_total")
-    # Join first: a restricted count table then limits which rows get sorted, and a
-    # shuffled join leaves the rows partitioned by (key, bucket) for the window.
-    staged = df.withColumn("_bucket", bucket).join(offsets, [*keys, "_bucket"], "inner")
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    if distinct_on:
-        # Copies sort next to each other; keep the first and rank by distinct value.
-        staged = (staged
-                  .withColumn("_r", F.dense_rank().over(in_bucket))
-                  .withColumn("_copy", F.coalesce(F.lag(distinct_on).over(in_bucket) == F.col(distinct_on),
-                                                  F.lit(False)))
-                  .where(~F.col("_copy")).drop("_copy"))
+    if counts is None:
+        # Rank inside each (key, bucket) first; the bucket sizes then come from the
+        # ranks on data already partitioned by (key, bucket), and only the small
+        # table of bucket offsets travels back to the rows.
+        ranked = _rank_in_bucket(df.withColumn("_bucket", bucket), in_bucket, distinct_on)
+        sizes = ranked.groupBy(*keys, "_bucket").agg(F.max("_r").cast("bigint").alias("_n"))
+        offsets = _offsets(sizes, keys).select(*keys, "_bucket", "_start", "_total")
+        numbered = ranked.join(offsets, [*keys, "_bucket"], "inner")
     else:
-        staged = staged.withColumn("_r", F.row_number().over(in_bucket))
-    numbered = (staged.withColumn(ordinal, (F.col("_start") + F.col("_r")).cast("bigint"))
+        # Join first: a restricted count table then limits which rows get sorted.
+        offsets = counts.select(*keys, "_bucket", "_start", "_total")
+        staged = df.withColumn("_bucket", bucket).join(offsets, [*keys, "_bucket"], "inner")
+        numbered = _rank_in_bucket(staged, in_bucket, distinct_on)
+    numbered = (numbered.withColumn(ordinal, (F.col("_start") + F.col("_r")).cast("bigint"))
                 .drop("_r", "_start", "_bucket"))
     if not total:
         return numbered.drop("_total")
@@ -122,6 +115,26 @@ def number_in_order(df: DataFrame, key: str | Sequence[str], order: Sequence[str
     return numbered
 
 
+def _rank_in_bucket(staged: DataFrame, in_bucket, distinct_on: str | None) -> DataFrame:
+    """Add ``_r``, the rank inside (key, bucket); with ``distinct_on`` copies (adjacent
+    in the order) share a rank and all but the first are dropped."""
+    if not distinct_on:
+        return staged.withColumn("_r", F.row_number().over(in_bucket))
+    copy = F.coalesce(F.lag(distinct_on).over(in_bucket) == F.col(distinct_on), F.lit(False))
+    return (staged.withColumn("_r", F.dense_rank().over(in_bucket)).withColumn("_copy", copy)
+            .where(~F.col("_copy")).drop("_copy"))
+
+
+def _offsets(sizes: DataFrame, keys: list[str]) -> DataFrame:
+    """Bucket sizes ``_n`` to the ticks before each bucket (``_start``) and per key (``_total``)."""
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select(
+        *keys, "_bucket", "_n",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint").alias("_start"),
+        F.sum("_n").over(Window.partitionBy(*keys)).cast("bigint").alias("_total"),
+    )
+
+
 def chunk_by_ordinal(df: DataFrame, halo: int, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                      ordinal: str = "k") -> DataFrame:
     """Assign rows to chunks of ``chunk_rows`` ordinals and copy the last ``halo``
