@@ -115,3 +115,24 @@ def test_stream_resumes_from_rebuilt_state(spark, sf_small, scratch):
     sql = (f"SELECT * FROM ({STREAM_PRICE_HISTORY_SQL}) h "
            f'WHERE ("partition", "offset") IN (SELECT * FROM (VALUES {keys}) v(a, b))')
     assert_same_rows(got, whole, sql)
+
+
+def test_roll_history_matches_direct_formula():
+    import numpy as np
+
+    from tickcast.streaming.history import roll_history, round_half_even_6
+
+    rng = np.random.default_rng(3)
+    prices = list(100 * np.exp(np.cumsum(rng.normal(scale=0.01, size=250))))
+    state_p, state_v = prices[:120][-100:], []
+    # Direct: every tick's volatility from its own window of at most 100 prices.
+    direct = []
+    for k in range(1, len(prices) + 1):
+        w = np.log(prices[max(0, k - 100):k])
+        direct.append(float(np.std(np.diff(w))) if k > 1 else 0.0)
+    direct = round_half_even_6(np.array(direct))
+    _w, _vw, first, state_p, state_v = roll_history([], [], np.array(prices[:120]))
+    _w, vol_windows, second, _p, _v = roll_history(state_p, state_v, np.array(prices[120:]))
+    assert np.array_equal(np.concatenate([first, second]), direct)
+    assert vol_windows[-1] == list(direct[-100:])
+    assert round_half_even_6(np.array([0.0123455, 0.0123465, 2.5e-7, 0.1234565]))[:2].tolist() == [0.012346, 0.012346]

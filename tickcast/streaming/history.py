@@ -30,9 +30,19 @@ _QUANTUM = Decimal("0.000001")
 
 def round_half_even_6(values: np.ndarray) -> np.ndarray:
     """Round to 6 decimals, half to even, on the shortest decimal form of each value
-    (the rule Spark's ``bround`` applies), so stream and batch store equal values."""
-    return np.array([float(Decimal(repr(float(v))).quantize(_QUANTUM, rounding=ROUND_HALF_EVEN))
-                     if np.isfinite(v) else float(v) for v in values])
+    (the rule Spark's ``bround`` applies), so stream and batch store equal values.
+
+    Scaled rounding is exact except next to a tie, so only values within a hair of
+    a half step go through decimal arithmetic.
+    """
+    values = np.asarray(values, dtype=np.float64)
+    scaled = values * 1e6
+    out = np.round(scaled) / 1e6
+    frac = np.abs(scaled - np.floor(scaled) - 0.5)
+    near_tie = np.isfinite(values) & (frac < 1e-6)
+    for i in np.nonzero(near_tie)[0]:
+        out[i] = float(Decimal(repr(float(values[i]))).quantize(_QUANTUM, rounding=ROUND_HALF_EVEN))
+    return out
 
 
 def roll_history(prices: list[float], vols: list[float], new_prices: np.ndarray, size: int = WINDOW_SIZE):
@@ -44,15 +54,18 @@ def roll_history(prices: list[float], vols: list[float], new_prices: np.ndarray,
     """
     base = len(prices)
     allp = np.concatenate([np.asarray(prices, dtype=np.float64), new_prices.astype(np.float64)])
-    logp = np.log(allp)
-    returns = np.diff(logp)
+    returns = np.diff(np.log(allp))
     m = len(new_prices)
+    ends = base + np.arange(m)  # index of each new tick in allp
+    counts = np.minimum(ends, size - 1)  # returns in each tick's window
     vols_new = np.zeros(m)
-    for i in range(m):
-        end = base + i  # index of this tick in allp
-        lo = max(0, end - (size - 1))
-        window_returns = returns[lo:end]
-        vols_new[i] = float(np.std(window_returns)) if len(window_returns) >= 1 else 0.0
+    full = counts == size - 1
+    if full.any():
+        # Windows with the full number of returns: one strided view, one std call.
+        span = np.lib.stride_tricks.sliding_window_view(returns, size - 1)
+        vols_new[full] = np.std(span[ends[full] - (size - 1)], axis=1)
+    for i in np.nonzero(~full & (counts >= 1))[0]:
+        vols_new[i] = float(np.std(returns[ends[i] - counts[i]:ends[i]]))
     vols_new = round_half_even_6(vols_new)
     allv = np.concatenate([np.asarray(vols, dtype=np.float64), vols_new])
     price_windows = []
