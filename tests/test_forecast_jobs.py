@@ -77,3 +77,27 @@ def test_enrichment_does_not_depend_on_chunking(spark):
     small = enrich_numbered(numbered, chunk_rows=210).orderBy("seq").collect()
     big = enrich_numbered(numbered, chunk_rows=5000).orderBy("seq").collect()
     assert [tuple(r) for r in small] == [tuple(r) for r in big]
+
+
+def test_forecast_error_report_against_direct_computation(spark, sf_small):
+    from tickcast.plans import forecasts
+
+    report = {r["symbol"]: r for r in forecasts.forecast_error_report(spark, sf_small).collect()}
+    enriched = forecasts.enrich_ticks_backfill(spark, sf_small)
+    numbered = forecasts._numbered(spark, sf_small).select("seq", "k")
+    rows = enriched.join(numbered, "seq").select("symbol", "k", "close", "final_forecast", "arima_pred").collect()
+    by_symbol: dict = {}
+    for r in rows:
+        by_symbol.setdefault(r["symbol"], {})[r["k"]] = r
+    for sym, ticks in by_symbol.items():
+        errs = [(abs(t["final_forecast"] - ticks[k + 1]["close"]), abs(t["arima_pred"] - ticks[k + 1]["close"]),
+                 abs(t["close"] - ticks[k + 1]["close"])) for k, t in ticks.items() if k >= 10 and k + 1 in ticks]
+        if not errs:
+            assert sym not in report
+            continue
+        got = report[sym]
+        assert got["forecasts"] == len(errs)
+        assert got["mae_final"] == pytest.approx(sum(e[0] for e in errs) / len(errs))
+        assert got["mae_arima"] == pytest.approx(sum(e[1] for e in errs) / len(errs))
+        assert got["mae_last_price"] == pytest.approx(sum(e[2] for e in errs) / len(errs))
+        assert got["share_final_better"] == pytest.approx(sum(e[0] < e[2] for e in errs) / len(errs))
