@@ -80,3 +80,17 @@ FROM e
 """
 
 EXPLODE_FRAME_TRADES_SQL = EXPLODED_TRADES_SQL
+
+
+def run_frames_to_topic(spark: SparkSession, root: str, servers: str, quarantine_path: str,
+                        topic: str = "ticks_raw") -> None:
+    """The batch ingest job: quarantine unreadable frame lines, then publish one tick
+    message per trade of a subscribed symbol to ``topic``, keyed by symbol. A
+    delivery error fails the job (the Kafka sink waits for every acknowledgement)."""
+    from tickcast.sources.sinks import append
+    from tickcast.sources.topic import publish
+
+    frames = _frames(spark, root)
+    append(fr.rejected_frames(frames), quarantine_path)
+    publish(subscribed_trade_messages(frames, read_table(spark, root, "instruments")).select("key", "value"),
+            servers, topic)

@@ -266,3 +266,10 @@ WITH t AS (
 SELECT seq, symbol, "timestamp", CAST((epoch_us(latest) - epoch_us("timestamp")) // 1000 AS BIGINT) AS lateness_ms
 FROM r WHERE latest > "timestamp"
 """
+
+
+def run_publish_ticks(spark: SparkSession, root: str, servers: str, topic: str = "ticks_raw") -> None:
+    """Publish every valid tick to the tick topic keyed by symbol; delivery errors fail the job."""
+    from tickcast.sources.topic import publish
+
+    publish(encode_tick_messages(spark, root).select("key", "value"), servers, topic)
