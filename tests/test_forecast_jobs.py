@@ -101,3 +101,23 @@ def test_forecast_error_report_against_direct_computation(spark, sf_small):
         assert got["mae_arima"] == pytest.approx(sum(e[1] for e in errs) / len(errs))
         assert got["mae_last_price"] == pytest.approx(sum(e[2] for e in errs) / len(errs))
         assert got["share_final_better"] == pytest.approx(sum(e[0] < e[2] for e in errs) / len(errs))
+
+
+def test_enrichment_invariants_on_odd_tables(spark, odd_root):
+    from tickcast.operators.extracts import forecast_sum_violations
+    from tickcast.plans import forecasts
+    from tickcast.plans.ticks import VALID_TICKS_SQL
+
+    from tests.oracle import duck_rows
+
+    enriched = forecasts.enrich_ticks_backfill(spark, odd_root).cache()
+    _cols, valid = duck_rows(odd_root, VALID_TICKS_SQL)
+    assert enriched.count() == len(valid)
+    assert enriched.select("seq").distinct().count() == len(valid)
+    assert forecast_sum_violations(enriched.drop("seq")).count() == 0
+    same = enriched.where((F.col("open") == F.col("close")) & (F.col("high") == F.col("close"))
+                          & (F.col("low") == F.col("close")))
+    assert same.count() == len(valid)
+    warm = forecasts.forecast_warmup_fallback(spark, odd_root)
+    joined = warm.join(enriched.select("seq", F.col("final_forecast").alias("f")), "seq")
+    assert joined.where(F.col("f") != F.col("final_forecast")).count() == 0
