@@ -130,3 +130,18 @@ def test_encode_then_decode_round_trip(spark, sf_small):
     original = ticks.select("seq", "symbol", "price", "volume", "timestamp")
     assert back.count() == original.count()
     assert back.exceptAll(original).count() == 0
+
+
+def test_frame_lines_from_text_files(spark, scratch):
+    import os
+
+    from tickcast.sources.frames import read_frame_lines
+
+    folder = os.path.join(scratch, "frames")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.txt"), "w") as fh:
+        fh.write("\n".join(FRAME_LINES[:4]) + "\n")
+    lines = read_frame_lines(spark, folder)
+    assert lines.count() == 4 and lines.where("received_at IS NULL").count() == 0
+    trades = fr.explode_trades(lines).collect()
+    assert sorted((r["position"], r["symbol"]) for r in trades) == [(0, "A"), (1, "B")]
