@@ -36,8 +36,18 @@ DEFAULT_BUCKET = "hour"
 MAX_BUCKET_ROWS = 2_000_000
 
 
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
 def time_bucket(ts: Column, unit: str = DEFAULT_BUCKET) -> Column:
-    return F.date_trunc(unit, ts)
+    """Start of the UTC ``unit`` (second, minute, hour or day) holding ``ts``.
+
+    Computed from epoch microseconds, so buckets line up with UTC days whatever
+    the session time zone.
+    """
+    width = _UNIT_SECONDS[unit] * 1_000_000
+    micros = F.unix_micros(ts.cast("timestamp"))
+    return F.timestamp_micros(F.floor(micros / F.lit(width)).cast("bigint") * F.lit(width))
 
 
 def with_adaptive_bucket(df: DataFrame, key: str | Sequence[str], ts: str, unit: str = DEFAULT_BUCKET,
@@ -53,11 +63,11 @@ def with_adaptive_bucket(df: DataFrame, key: str | Sequence[str], ts: str, unit:
     bucket never decreases along time order.
     """
     keys = _key_cols(key)
-    coarse = F.date_trunc(unit, F.col(ts))
+    coarse = time_bucket(F.col(ts), unit)
     heavy = (df.groupBy(*keys, coarse.alias("_coarse")).agg(F.count(F.lit(1)).alias("_rows"))
              .where(F.col("_rows") > F.lit(max_rows)).select(*keys, "_coarse", F.lit(True).alias("_heavy")))
     marked = df.withColumn("_coarse", coarse).join(heavy, [*keys, "_coarse"], "left")
-    bucket = F.when(F.col("_heavy"), F.date_trunc(fine_unit, F.col(ts))).otherwise(F.col("_coarse"))
+    bucket = F.when(F.col("_heavy"), time_bucket(F.col(ts), fine_unit)).otherwise(F.col("_coarse"))
     return marked.withColumn(name, bucket).drop("_coarse", "_heavy")
 
 

@@ -46,13 +46,18 @@ def refresh_table(df: DataFrame, target: str) -> None:
         spark.sql(f"DROP TABLE {staging}")
 
 
+def utc_date(ts):
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts.cast("timestamp")) / F.lit(86400)).cast("int"))
+
+
 def write_by_trade_date(df: DataFrame, path: str, replace: str = "all", ts_column: str = "timestamp") -> None:
     """Write rows partitioned by the UTC date of ``ts_column`` (column ``trade_date``).
 
     ``replace="all"`` overwrites the whole table; ``replace="dates"`` replaces only
     the dates present in ``df`` (dynamic partition overwrite) and keeps the rest.
     """
-    dated = df.withColumn("trade_date", F.to_date(F.col(ts_column)))
+    dated = df.withColumn("trade_date", utc_date(F.col(ts_column)))
     writer = dated.write.partitionBy("trade_date")
     if replace == "dates":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
