@@ -9,6 +9,12 @@ downstream on the emitted arrays, spread over all tasks.
 Within a micro-batch a symbol's ticks are taken in the given order columns. A
 tick arriving in a later micro-batch is appended as the newest one, and rows
 already emitted are never revised. State never expires.
+
+A symbol's rows of one micro-batch are sorted together in one task, since each
+tick's window depends on all ticks before it. Continuous jobs therefore bound
+their micro-batches at the source (``maxOffsetsPerTrigger`` for the topic,
+``maxFilesPerTrigger`` for landed files), which bounds that work for the
+hottest pair too; the per-tick model fits that follow are spread over all tasks.
 """
 
 from __future__ import annotations
