@@ -145,3 +145,29 @@ def test_frame_lines_from_text_files(spark, scratch):
     assert lines.count() == 4 and lines.where("received_at IS NULL").count() == 0
     trades = fr.explode_trades(lines).collect()
     assert sorted((r["position"], r["symbol"]) for r in trades) == [(0, "A"), (1, "B")]
+
+
+def test_frames_to_ticks_batch_matches_sql_after_parsing(spark, sf_small):
+    from tests.oracle import duck_rows
+    from tickcast.plans.frames import EXPLODED_TRADES_SQL, frames_to_ticks_batch
+
+    got = sorted((r["frame_id"], r["position"], r["key"],
+                  tuple(json.loads(r["value"])[k] for k in ("symbol", "price", "volume", "timestamp")))
+                 for r in frames_to_ticks_batch(spark, sf_small).collect())
+    sql = (f"SELECT * FROM ({EXPLODED_TRADES_SQL}) e "
+           "WHERE symbol IN (SELECT symbol FROM instruments WHERE subscribed)")
+    _cols, rows = duck_rows(sf_small, sql)
+    want = sorted((r[0], r[1], r[2], (r[2], r[3], r[4], r[5])) for r in rows)
+    assert got == want
+
+
+def test_encoded_ticks_match_valid_ticks(spark, sf_small):
+    from tests.oracle import duck_rows
+    from tickcast.plans.ticks import VALID_TICKS_SQL, encode_tick_messages
+
+    got = {r["seq"]: (r["key"], json.loads(r["value"])) for r in encode_tick_messages(spark, sf_small).collect()}
+    _cols, rows = duck_rows(sf_small, f"SELECT seq, symbol, price, volume, epoch_ms(\"timestamp\") FROM ({VALID_TICKS_SQL}) v")
+    assert len(got) == len(rows)
+    for seq, symbol, price, volume, ms in rows:
+        key, body = got[seq]
+        assert key == symbol and body == {"symbol": symbol, "price": price, "volume": volume, "timestamp": ms}
