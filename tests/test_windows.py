@@ -145,3 +145,29 @@ def test_heavy_hours_are_ranked_by_second(spark):
     cols = ["seq", "k", "realized_volatility", "vols"]
     assert fine.count() == 600
     assert fine.select(*cols).exceptAll(coarse.select(*cols)).count() == 0
+
+
+def test_late_rows_with_split_heavy_hours(spark):
+    from tickcast.operators.lateness import late_rows
+    from tickcast.operators.ordering import with_adaptive_bucket
+
+    # One symbol, 400 arrivals 0.5 s apart; every 7th trade time is 3 s older than its arrival.
+    rows = []
+    for i in range(400):
+        arrival = START + dt.timedelta(milliseconds=500 * i)
+        trade = arrival - dt.timedelta(seconds=3) if i % 7 == 0 else arrival
+        rows.append(("A", arrival, i, trade))
+    df = spark.createDataFrame(rows, "symbol string, arrival timestamp, pos long, trade timestamp")
+    results = []
+    for max_rows in (50, 10_000):
+        staged = with_adaptive_bucket(df, "symbol", "arrival", max_rows=max_rows)
+        late = late_rows(staged, "symbol", ["arrival", "pos"], "trade", F.col("_tb"))
+        results.append(sorted((r["pos"], r["lateness_ms"]) for r in late.collect()))
+    # Direct: the latest earlier trade time minus this one.
+    want = []
+    latest = None
+    for _sym, _arr, pos, trade in rows:
+        if latest is not None and latest > trade:
+            want.append((pos, int((latest - trade).total_seconds() * 1000)))
+        latest = trade if latest is None else max(latest, trade)
+    assert results[0] == results[1] == want and want
