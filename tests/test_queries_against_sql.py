@@ -63,3 +63,8 @@ def test_odd_tables(spark, odd_root, job, sql):
 @pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
 def test_streams_final_result(spark, sf_small, job, sql):
     assert_same_rows(job(spark, sf_small), sf_small, sql)
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_streams_final_result_on_odd_tables(spark, odd_root, job, sql):
+    assert_same_rows(job(spark, odd_root), odd_root, sql)
