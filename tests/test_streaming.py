@@ -136,3 +136,13 @@ def test_roll_history_matches_direct_formula():
     assert np.array_equal(np.concatenate([first, second]), direct)
     assert vol_windows[-1] == list(direct[-100:])
     assert round_half_even_6(np.array([0.0123455, 0.0123465, 2.5e-7, 0.1234565]))[:2].tolist() == [0.012346, 0.012346]
+
+
+def test_frame_message_stream_equals_batch_on_odd_tables(spark, odd_root):
+    from tickcast.plans.frames import frames_to_ticks_batch
+    from tickcast.plans.streams import frames_to_ticks_stream
+
+    stream = frames_to_ticks_stream(spark, odd_root)
+    batch = frames_to_ticks_batch(spark, odd_root)
+    assert stream.count() == batch.count() > 0
+    assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
