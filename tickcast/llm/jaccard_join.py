@@ -6,11 +6,12 @@ pigeonhole principle), so a set needs to be indexed only by the hashes of its se
 are laid out by bands of set size. Costs decide how a band is indexed: large sets by whole
 segments; small sets by fewer and larger segments with their one-deletion neighbourhoods (the
 segment, and the segment without each of its members), which also match segments one apart.
-Shingles that many documents share are left out of the segments first. Every candidate pair is
-verified on the full sets.
+Shingles that many documents share are left out of the segments first. A candidate pair must pass
+an exact bound on small parity sketches, and is then verified on the full sets.
 
-Nothing is capped: a set whose segments are mostly empty is indexed again under another layout,
-and groups of any size are linked through their neighbours in each index entry.
+Nothing is capped. A set with too few informative segments, because it consists of common shingles,
+is indexed by its rarest shingles as well, of which two similar sets always share one. Groups of any
+size are linked through their neighbours in each index entry.
 """
 
 from __future__ import annotations
@@ -31,9 +32,8 @@ from tickcast.session import run_folder
 WORDS = 5
 BAND_WIDTH = 2.5  # largest over smallest set size of a band
 SMALL_SETS = 40  # bands up to this size use one-deletion neighbourhoods
-LAYOUTS = 6  # the last one also indexes empty segments, so that no pair can be missed
-COMMON_TEXTS = 50  # shingles in so many texts are left out of the first layout
-COMMON_IN_BATCH = 4  # texts of one batch that must hold a shingle for it to be counted
+COMMON_TEXTS = 20  # shingles in so many texts are left out of the segments
+COMMON_IN_BATCH = 3  # texts of one batch that must hold a shingle for it to be counted
 COMMON_KEPT = 500_000  # bounds the list of common shingles; others only cost time
 FILTER_WORDS = 1 << 17  # 64-bit words of the filter that picks the sets to verify
 CHAINED = 2  # earlier neighbours in an index entry that each set is compared with, besides the first
@@ -81,18 +81,34 @@ def set_digests(shingles: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return np.where(np.diff(begins) > 0, scramble(sums[begins[1:]] - sums[begins[:-1]]), np.uint64(0))
 
 
+def parity_sketches(shingles: np.ndarray, begins: np.ndarray) -> pa.ListArray:
+    """For each set, bits that tell whether an odd number of its shingles fall on them, in 64-bit words.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits. A sketch has a
+    power of two of bits, at least one for each shingle, so the larger of two can be folded.
+    """
+    sizes = np.diff(begins)
+    bits = np.left_shift(1, np.ceil(np.log2(np.maximum(sizes, 64))).astype(np.int64))
+    places = np.concatenate(([0], np.cumsum(bits)))
+    at = np.repeat(places[:-1], sizes) + ((shingles >> np.uint64(20)).astype(np.int64) & (np.repeat(bits, sizes) - 1))
+    odd = np.bincount(at, minlength=places[-1]) & 1
+    return pa.ListArray.from_arrays(pa.array((places // 64).astype(np.int32)),
+                                    pa.array(np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)))
+
+
 def describe_sets(documents: DataFrame, folder: str) -> None:
-    """Write each document's set size and digest, and the number of texts that hold a common shingle."""
+    """Write each document's set size, digest and sketch, and the number of texts that hold a common shingle."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, all_shingles, seen = [], [], [np.empty(0, np.uint64)], set()
+            sizes, digests, sketches, all_shingles, seen = [], [], [], [np.empty(0, np.uint64)], set()
             for _, _, data, offsets in text_slices(batch.column("text")):
                 shingles, begins = shingle_sets(data, offsets)
                 found = set_digests(shingles, begins)
                 sizes.append(np.diff(begins))
                 digests.append(found)
+                sketches.append(parity_sketches(shingles, begins))
                 fresh = np.array([not (d in seen or seen.add(d)) for d in found.tolist()], dtype=bool)
                 all_shingles.append(shingles[np.repeat(fresh, np.diff(begins))])
             values, counts = np.unique(np.concatenate(all_shingles), return_counts=True)
@@ -102,61 +118,57 @@ def describe_sets(documents: DataFrame, folder: str) -> None:
             yield pa.RecordBatch.from_arrays([
                 pad(batch.column("doc_id"), batch.column("doc_id").type), pad(pa.array(np.concatenate(sizes)), pa.int64()),
                 pad(pa.array(np.concatenate(digests).view(np.int64)), pa.int64()),
+                pad(pa.concat_arrays(sketches), pa.list_(pa.int64())),
                 pa.concat_arrays([pa.nulls(texts, pa.int64()), pa.array(values[common].view(np.int64))]),
                 pa.concat_arrays([pa.nulls(texts, pa.int64()), pa.array(counts[common])])],
-                ["doc_id", "size", "digest", "shingle", "texts"])
+                ["doc_id", "size", "digest", "sketch", "shingle", "texts"])
 
     (documents.select("doc_id", "text")
-     .mapInArrow(describe, f"doc_id {kind}, size long, digest long, shingle long, texts long").write.parquet(folder))
+     .mapInArrow(describe, f"doc_id {kind}, size long, digest long, sketch array<long>, shingle long, texts long").write.parquet(folder))
 
 
-def index_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The index entries of one set.
+def index_keys(shingles: np.ndarray, common: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The index entries of one set; ``texts`` tells in how many texts each common shingle is.
 
     In each band the set's segments are taken in order until as many are informative as a similar
-    set can disagree in, plus one: then one of them agrees in both. If a set has too few, it
-    is indexed under the next layout as well; the first layout that suffices for either set of a
-    pair holds both.
+    set can disagree in, plus one: then one of them agrees in both. If both sets of a pair have too
+    few, both are indexed by their rarest quarter of shingles and one more.
     """
     size, keys = len(shingles), []
+    place = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+    frequency = np.where(common[place] == shingles, texts[place], 0)
     for low, high in bands(size):
-        apart = most_apart(size, min(high, size * 4 // 3))
+        apart, most = most_apart(size, min(high, size * 4 // 3)), most_apart(high, high)
         deletions = high <= SMALL_SETS and apart > 0
         needed = apart // 2 + 1 if deletions else apart + 1
-        most = most_apart(high, high)
         segments = most // 2 + 1 + most // 8 if deletions else max(1, round(high / 2.6)) if apart else 1
-        for layout in range(LAYOUTS):
-            members = shingles
-            if layout == 0 and len(common):
-                place = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-                members = shingles[common[place] != shingles]
-            label = np.uint64((low * LAYOUTS + layout) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
-            mixed = scramble(members + label)
-            owner = ((mixed >> np.uint64(32)) % np.uint64(segments)).astype(np.int64)
-            order = np.argsort(owner, kind="stable")
-            mixed, owner = mixed[order], owner[order]
-            last = layout == LAYOUTS - 1
-            filled, starts, counts = np.unique(owner, return_index=True, return_counts=True)
-            sums = np.add.reduceat(mixed, starts) if len(starts) else np.empty(0, np.uint64)
-            informative = np.cumsum(counts >= 2 if deletions else counts >= 1)
-            enough = len(informative) > 0 and informative[-1] >= needed
-            stop = int(np.searchsorted(informative, needed)) + 1 if enough else len(filled)
-            content = [sums[:stop] + scramble(filled[:stop].astype(np.uint64) + label)]
-            if deletions:
-                within = np.repeat(np.arange(len(filled)), counts)
-                taken = (within < stop) & ((counts[within] > 1) | last)
-                content.append(sums[within[taken]] - mixed[taken] + scramble(owner[taken].astype(np.uint64) + label))
-            if last and not enough:
-                content.append(scramble(np.setdiff1d(np.arange(segments), filled).astype(np.uint64) + label))
-            keys += content
-            if enough:
-                break
+        label = np.uint64(low * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
+        mixed = scramble(shingles[frequency == 0] + label)
+        owner = ((mixed >> np.uint64(32)) % np.uint64(segments)).astype(np.int64)
+        order = np.argsort(owner, kind="stable")
+        mixed, owner = mixed[order], owner[order]
+        filled, starts, counts = np.unique(owner, return_index=True, return_counts=True)
+        informative = np.cumsum(counts >= 2 if deletions else counts >= 1)
+        stop = int(np.searchsorted(informative, needed)) + 1
+        if len(starts):
+            sums = np.add.reduceat(mixed, starts)
+            keys.append(sums[:stop] + scramble(filled[:stop].astype(np.uint64) + label))
+        if deletions:
+            within = np.repeat(np.arange(len(filled)), counts)
+            taken = (within < stop) & (counts[within] > 1)
+            keys.append(sums[within[taken]] - mixed[taken] + scramble(owner[taken].astype(np.uint64) + label))
+        if stop > len(filled):
+            rarest = np.lexsort((shingles, frequency))[: size - (3 * size + 3) // 4 + 1]
+            keys.append(scramble(shingles[rarest] ^ label))
     return np.unique(scramble(np.concatenate(keys)))
 
 
-def index_sets(documents: DataFrame, common: np.ndarray) -> DataFrame:
-    """The index entries of all distinct sets, as (key, digest, size)."""
-    shared = documents.sparkSession.sparkContext.broadcast(common)
+def index_sets(documents: DataFrame, common: DataFrame) -> DataFrame:
+    """The index entries of all distinct sets, as (key, digest, size); ``common`` (shingle, texts) is of bounded size."""
+    found = common.toPandas()
+    values, texts = np.append(found["shingle"].to_numpy(dtype=np.int64), 0).view(np.uint64), np.append(found["texts"].to_numpy(dtype=np.int64), 0)
+    order = np.argsort(values)
+    shared = documents.sparkSession.sparkContext.broadcast((values[order], texts[order]))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {0}
@@ -165,7 +177,7 @@ def index_sets(documents: DataFrame, common: np.ndarray) -> DataFrame:
                 shingles, begins = shingle_sets(data, offsets)
                 rows = [(d, begins[i], begins[i + 1]) for i, d in enumerate(set_digests(shingles, begins).tolist())
                         if not (d in seen or seen.add(d))]
-                keys = [index_keys(shingles[a:b], shared.value) for _, a, b in rows]
+                keys = [index_keys(shingles[a:b], *shared.value) for _, a, b in rows]
                 places = np.cumsum([0, *map(len, keys)], dtype=np.int32)
                 values = np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -227,12 +239,37 @@ def write_needed_sets(documents: DataFrame, pairs: DataFrame, folder: str) -> No
      .write.option("compression", "none").parquet(folder))
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def folded(sketch: Column, words: Column) -> Column:
+    """A sketch cut to ``words`` words by laying its halves over each other."""
+    halves = F.zip_with(F.slice(sketch, 1, words), F.slice(sketch, words + 1, words), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(sketch) > words, halves).otherwise(sketch)
+
+
+def close_pairs(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sketches leave room for a similarity of 3/4."""
+    one = described.select("digest", "size", "sketch").dropDuplicates(["digest"])
+    left, right = (one.toDF(side, f"{side}_size", f"{side}_sketch") for side in "ab")
+    words = F.least(F.size("a_sketch"), F.size("b_sketch"))
+    unlike = F.aggregate(F.zip_with(folded(F.col("a_sketch"), words), folded(F.col("b_sketch"), words), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, bits: total + bits)
+    return (pairs.select("a", "b").join(left, "a").join(right, "b").where(similar_sizes(F.col("a_size"), F.col("b_size")))
+            .where(7 * unlike <= F.col("a_size") + F.col("b_size")).select("a", "b"))
+
+
+def find_links(documents: DataFrame, described: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
     """The pairs (a, b) whose sets have a similarity of at least 3/4."""
+    spark = documents.sparkSession
+    close_pairs(pairs, described).write.parquet(f"{folder}/close")
+    close = spark.read.parquet(f"{folder}/close")
+    if close.isEmpty():
+        return close
+    write_needed_sets(documents, close, f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets").dropDuplicates(["digest"])
     left, right = (sets.select(F.col("digest").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
     both = F.size(F.array_intersect("a_set", "b_set"))
-    return (pairs.select("a", "b").join(left, "a").join(right, "b")
-            .where(100 * both >= 75 * (F.size("a_set") + F.size("b_set") - both)).select("a", "b").distinct())
+    (close.join(left, "a").join(right, "b").where(100 * both >= 75 * (F.size("a_set") + F.size("b_set") - both))
+     .select("a", "b").write.parquet(f"{folder}/links"))
+    return spark.read.parquet(f"{folder}/links")
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -248,14 +285,12 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     describe_sets(documents, f"{folder}/described")
     described = spark.read.parquet(f"{folder}/described")
     common = (described.where("shingle is not null").groupBy("shingle").agg(F.sum("texts").alias("texts"))
-              .where(F.col("texts") >= COMMON_TEXTS).orderBy(F.desc("texts"), "shingle").limit(COMMON_KEPT).select("shingle").toPandas())
-    candidate_pairs(index_sets(documents, np.sort(common["shingle"].to_numpy(dtype=np.int64).view(np.uint64)))).write.parquet(f"{folder}/candidates")
+              .where(F.col("texts") >= COMMON_TEXTS).orderBy(F.desc("texts"), "shingle").limit(COMMON_KEPT))
+    candidate_pairs(index_sets(documents, common)).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
     pairs = candidates.where("not large").select("a", "b")
-    write_needed_sets(documents, pairs, f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets").dropDuplicates(["digest"])
-    verified(pairs, sets).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
+    rows = described.where("size is not null")
+    links = find_links(documents, rows, pairs, f"{folder}/first")
     components = connected_components(links)
 
     # Large entries whose members are still in several components: compare those across components.
@@ -267,12 +302,11 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     across = (members.join(other, "key").where("component < other_component")
               .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
               .join(pairs, ["a", "b"], "left_anti"))
-    verified(across, sets).write.parquet(f"{folder}/more-links")
-    more = spark.read.parquet(f"{folder}/more-links")
+    more = find_links(documents, rows, across, f"{folder}/second")
     if not more.isEmpty():
         components = connected_components(links.unionAll(more))
 
-    rows = described.where("size is not null").select("doc_id", "size", "digest")
+    rows = rows.select("doc_id", "size", "digest")
     smallest = (rows.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("least"))
                 .join(components.withColumnRenamed("node", "digest"), "digest", "left")
                 .withColumn("component", F.coalesce("component", "digest")))
