@@ -118,11 +118,10 @@ def encode_documents(documents: DataFrame, vocabulary: ByteVocabulary, text: str
         memory = kept_by_worker(key, lambda: encoding_memory(*shared.value))
         for batch in batches:
             texts = batch.fill_null("")
-            rows = []
             for start in range(0, len(texts), DOCUMENTS_AT_ONCE):
-                rows += map(b"".join, memory.values(texts[start: start + DOCUMENTS_AT_ONCE].to_pylist()))
-            offsets = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), dtype=np.int32)))
+                rows = [b"".join(values) for values in memory.values(texts[start: start + DOCUMENTS_AT_ONCE].to_pylist())]
+                offsets = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), dtype=np.int32)))
 
     return documents.withColumn(to, ids(F.col(text)))
 
@@ -136,10 +135,13 @@ def decode_documents(documents: DataFrame, vocabulary: ByteVocabulary, ids: str
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        label = shared.value.__getitem__
+        labels = np.array([*shared.value, b""], dtype=object)[:-1]
         for batch in batches:
-            yield pa.array([b"".join(map(label, row.values.to_pylist() if row.is_valid else ())).decode(errors="replace")
-                            for row in batch], pa.string())
+            for start in range(0, len(batch), DOCUMENTS_AT_ONCE):
+                some = batch[start: start + DOCUMENTS_AT_ONCE]
+                parts = labels[some.flatten().to_numpy()].tolist()
+                ends = np.cumsum(some.value_lengths().fill_null(0).to_numpy()).tolist()
+                yield pa.array([b"".join(parts[a:b]).decode(errors="replace") for a, b in zip([0, *ends], ends)], pa.string())
 
     return documents.withColumn(to, texts(F.col(ids)))
 

@@ -7,7 +7,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 
 import regex
 
@@ -38,11 +38,11 @@ class PieceMemory:
     No pre-token crosses a blank that stands before a visible character, so a text may be cut
     at such blanks and each distinct piece worked out once. ``encode`` gives the values of a
     list of pre-tokens, ``combine`` joins the values of a piece's pre-tokens, ``special`` gives
-    the value of a special id. Memory is bounded: past ``limit`` pieces it starts afresh.
+    the value of a special id. Past ``limit`` pieces the newer half is forgotten.
     """
 
     def __init__(self, vocabulary: ByteVocabulary, encode: Callable[[list[str]], Iterable], combine: Callable,
-                 special: Callable[[int], object], limit: int = 1_000_000) -> None:
+                 special: Callable[[int], object], limit: int = 500_000) -> None:
         self.vocabulary, self.encode, self.combine, self.limit = vocabulary, encode, combine, limit
         self.specials = {s: special(i) for s, i in vocabulary.specials.items()}
         strings = sorted(vocabulary.specials, key=len, reverse=True)
@@ -67,8 +67,9 @@ class PieceMemory:
         lacking = [i for i, values in enumerate(found) if None in values]
         new = {p for i in lacking for p, value in zip(cut[i], found[i]) if value is None}
         if len(self.known) + len(new) > self.limit:
-            self.known, lacking = dict(self.specials), range(len(cut))
-            new = {*chain.from_iterable(cut)}.difference(self.known)
+            # Frequent pieces are met early, so the older half is worth keeping.
+            self.known = self.specials | dict(islice(self.known.items(), self.limit // 2))
+            lacking, new = range(len(cut)), {*chain.from_iterable(cut)}.difference(self.known)
         words = {p: self.pre_tokens(p) for p in new}
         distinct = [*{*chain.from_iterable(words.values())}]
         encoded = dict(zip(distinct, self.encode(distinct)))
