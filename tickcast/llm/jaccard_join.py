@@ -153,7 +153,7 @@ def index_keys(shingles: np.ndarray, common: np.ndarray, texts: np.ndarray) -> n
         if len(starts):
             sums = np.add.reduceat(mixed, starts)
             keys.append(sums[:stop] + scramble(filled[:stop].astype(np.uint64) + label))
-        if deletions:
+        if deletions and len(starts):
             within = np.repeat(np.arange(len(filled)), counts)
             taken = (within < stop) & (counts[within] > 1)
             keys.append(sums[within[taken]] - mixed[taken] + scramble(owner[taken].astype(np.uint64) + label))
