@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickcast.llm.tables import read_corpus_table, unused_name
+from tickcast.session import run_folder
 
 # A match may begin at the start of a run of its characters, or where the last match ended. This
 # leaves the leftmost matches as they are and keeps long runs from being read again and again.
@@ -29,6 +30,7 @@ TERM = "term"
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 CONTEXT_WORDS = 3  # words on either side of an entity that count as beside it
+CONTEXT_REACH = 200  # characters on either side in which those words are looked for
 MIN_CONTEXTS = 5  # different surroundings in which a word must stand beside an entity
 DISCLOSURE = 0.8  # share of an entity's information that a word may give away at most
 
@@ -82,34 +84,46 @@ def base_spans(text: Column) -> Column:
                                    for rank, (kind, pattern) in enumerate(zip(KINDS, (EMAIL, IP, CARD, PHONE))))))
 
 
-def revealing_terms(marked: DataFrame) -> DataFrame:
-    """Words that give away an entity, from texts with their base spans (text_key, text, spans).
+def words_beside(texts: DataFrame) -> DataFrame:
+    """Every entity with the words around it, from texts with their base spans (text_key, text, spans)."""
+    before, after = rf"(?:{WORD}\s+){{0,{CONTEXT_WORDS}}}$", rf"^(?:\s+{WORD}){{0,{CONTEXT_WORDS}}}"
+    span = F.col("span")
+    from_ = F.greatest(span["start"] - CONTEXT_REACH, F.lit(0))
+    return (texts.where(F.size("spans") > 0).select("text_key", "text", F.explode("spans").alias("span"))
+            .select("text_key", span["match"].alias("entity"),
+                    F.concat_ws(" ", F.regexp_extract(F.substring("text", from_ + 1, span["start"] - from_), before, 0),
+                                F.regexp_extract(F.substring("text", span["end"] + 1, F.lit(CONTEXT_REACH)), after, 0)).alias("context")))
+
+
+def revealing_words(texts: DataFrame) -> DataFrame | None:
+    """Which different texts hold words that give away an entity, as (text_key, term); None if there are no such words.
 
     Only words beside an entity in ``MIN_CONTEXTS`` different surroundings are candidates, so that
-    copies of one text prove nothing. Their frequency is counted over all different texts.
+    copies of one text prove nothing. Their frequency is counted over all different texts. The
+    tables between are written to the shared work folder; Spark joins them by their size.
     """
-    texts = marked.dropDuplicates(["text_key"])
-    before, after = rf"(?:{WORD}\s+){{0,{CONTEXT_WORDS}}}$", rf"^(?:\s+{WORD}){{0,{CONTEXT_WORDS}}}"
-    reach = 200  # characters searched for the neighbours of an entity
-    span = F.col("span")
-    from_ = F.greatest(span["start"] - reach, F.lit(0))
-    beside = (texts.where(F.size("spans") > 0).select("text_key", "text", F.explode("spans").alias("span"))
-              .select("text_key", span["match"].alias("entity"),
-                      F.concat_ws(" ", F.regexp_extract(F.substring("text", from_ + 1, span["start"] - from_), before, 0),
-                                  F.regexp_extract(F.substring("text", span["end"] + 1, F.lit(reach)), after, 0)).alias("context")))
-    pairs = (beside.select("text_key", "entity", "context", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(WORD), F.lit(0)))).alias("term"))
-             .groupBy("entity", "term").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("text_key").alias("together"))
-             .where((F.col("contexts") >= MIN_CONTEXTS) & ~F.col("term").rlike("|".join((EMAIL, IP, CARD, r"\+[0-9]")))))
-    candidates = pairs.select("term").distinct()
-    words = texts.select(F.explode(F.array_distinct(F.split("text", SPACE))).alias("term"))
-    frequency = words.join(candidates, "term").groupBy("term").agg(F.count("*").alias("term_texts"))
+    spark, folder = texts.sparkSession, run_folder(texts.sparkSession, "personal-data")
+    words_beside(texts).write.parquet(f"{folder}/beside")
+    beside = spark.read.parquet(f"{folder}/beside")
+    terms = F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(WORD), F.lit(0))))
+    (beside.select("text_key", "entity", "context", terms.alias("term")).groupBy("entity", "term")
+     .agg(F.countDistinct("context").alias("contexts"), F.countDistinct("text_key").alias("together"))
+     .where((F.col("contexts") >= MIN_CONTEXTS) & ~F.col("term").rlike("|".join((EMAIL, IP, CARD, r"\+[0-9]"))))
+     .write.parquet(f"{folder}/pairs"))
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    if pairs.isEmpty():
+        return None
+    (texts.select("text_key", F.explode(F.array_distinct(F.split("text", SPACE))).alias("term"))
+     .join(pairs.select("term").distinct(), "term").distinct().write.parquet(f"{folder}/held"))
+    held = spark.read.parquet(f"{folder}/held")
+    frequency = held.groupBy("term").agg(F.count("*").alias("term_texts"))
     entities = beside.groupBy("entity").agg(F.countDistinct("text_key").alias("entity_texts"))
-    # log(p(word, entity) / (p(word) p(entity))) / -log p(entity), over n different texts
-    total = texts.select(F.count("*").alias("n")).first()["n"]
-    information = F.log(F.lit(float(max(total, 2)))) - F.log("entity_texts")
-    shared = F.log("together") + F.log(F.lit(float(max(total, 2)))) - F.log("term_texts") - F.log("entity_texts")
-    return (pairs.join(frequency, "term").join(entities, "entity").where(shared >= DISCLOSURE * information)
-            .select("term").distinct())
+    # log(p(word, entity) / (p(word) p(entity))) against -log p(entity), over all different texts
+    total = F.log(F.lit(float(max(texts.select(F.countDistinct("text_key")).first()[0], 2))))
+    shared = F.log("together") + total - F.log("term_texts") - F.log("entity_texts")
+    revealing = (pairs.join(frequency, "term").join(entities, "entity")
+                 .where(shared >= DISCLOSURE * (total - F.log("entity_texts"))).select("term").distinct())
+    return held.join(revealing, "term")
 
 
 def find_personal_data(documents: DataFrame, text: str = "text", to: str = "spans") -> DataFrame:
@@ -119,15 +133,15 @@ def find_personal_data(documents: DataFrame, text: str = "text", to: str = "span
     Other columns and repeated rows stay; an existing column ``to`` is replaced.
     """
     whole, key, terms = F.coalesce(F.col(text), F.lit("")), unused_name(documents, "text_key"), unused_name(documents, "terms")
-    marked = documents.withColumns({key: F.md5(whole), to: base_spans(whole)})
-    texts = marked.select(F.col(key).alias("text_key"), whole.alias("text"), F.col(to).alias("spans"))
-    # Which different texts hold which terms: one row for each text that holds any.
-    held = (texts.select("text_key", F.explode(F.array_distinct(F.split("text", SPACE))).alias("term"))
-            .join(revealing_terms(texts), "term").groupBy(F.col("text_key").alias(key)).agg(F.collect_set("term").alias(terms)))
+    held = revealing_words(documents.select(F.md5(whole).alias("text_key"), whole.alias("text"), base_spans(whole).alias("spans")))
+    marked = documents.withColumn(to, base_spans(whole))
+    if held is None:
+        return marked
+    held = held.groupBy(F.col("text_key").alias(key)).agg(F.collect_set("term").alias(terms))
     quoted = F.transform(terms, lambda t: F.concat(F.lit(r"\Q"), F.replace(t, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
     pattern = F.concat(F.lit(r"(?<![^\x20\x09-\x0D])(?:"), F.array_join(quoted, "|"), F.lit(r")(?![^\x20\x09-\x0D])"))
     more = F.transform(matches_with_places(whole, pattern), lambda m: as_span(m, len(KINDS), TERM))
-    return (marked.join(held, key, "left")
+    return (marked.withColumn(key, F.md5(whole)).join(held, key, "left")
             .withColumn(to, F.when(F.col(terms).isNull(), F.col(to)).otherwise(F.array_sort(F.concat(to, more))))
             .drop(terms, key))
 
