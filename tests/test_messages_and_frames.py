@@ -10,6 +10,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from tickcast.functions import json as js
 from tickcast.operators import frames as fr
 from tickcast.operators import messages as msg
 from tickcast.operators.ticks import valid_ticks
@@ -171,3 +172,19 @@ def test_encoded_ticks_match_valid_ticks(spark, sf_small):
     for seq, symbol, price, volume, ms in rows:
         key, body = got[seq]
         assert key == symbol and body == {"symbol": symbol, "price": price, "volume": volume, "timestamp": ms}
+
+
+def test_only_whole_json_objects_count(spark):
+    # Deliberately corrupted lines, made up for this test.
+    good = ['{"a": 1}', ' {"a": {"b": [1, 2]}} ', '{"a": 1, "a": 2}', "{}"]
+    bad = ['{"a": 1}]', '{"a": 1}] junk', '{"a": 1}} junk', "{'a': 1}", '{"a": 1} {"b": 2}', '{"a": 1', "[1]", "", None, '{"a": 1},{"b": 2}']
+    rows = spark.createDataFrame([(t,) for t in good + bad], "text string")
+    found = {r["text"]: r["ok"] for r in rows.withColumn("ok", js.is_json_object(F.col("text"))).collect()}
+    assert found == {t: True for t in good} | {t: False for t in bad}
+
+
+def test_a_repeated_key_in_one_trade_keeps_the_frame(spark):
+    line = '{"type":"trade","data":[{"s":"A","p":1.5,"p":1.5,"v":1,"t":5},{"s":"B","p":2.5,"v":1,"t":6}]}'
+    frames = spark.createDataFrame([(1, line)], "frame_id long, value string")
+    assert fr.parse_frames(frames).first()["trade_count"] == 2
+    assert [(r["symbol"], r["price"]) for r in fr.explode_trades(frames).orderBy("position").collect()] == [("A", 1.5), ("B", 2.5)]

@@ -7,6 +7,8 @@ import os
 
 import shutil
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 
 from tests.oracle import assert_same_rows, duck_rows
@@ -85,9 +87,9 @@ def test_enrich_stream_writes_rows_in_fixed_order(spark, sf_small, scratch):
     bad = enriched.where("abs(final_forecast - (arima_pred + xgboost_resid)) > 1e-6 * abs(final_forecast) "
                          "AND NOT (arima_pred = 0.0 AND xgboost_resid = 0.0 AND final_forecast = close)")
     assert bad.count() == 0
-    # A run with no new input writes no new batch folder.
+    # The third run has no new input and writes no new batch folder.
     batches = [d for d in os.listdir(out) if d.startswith("batch_id=")]
-    assert len(batches) >= 1
+    assert len(batches) == 2
 
 
 def test_stream_resumes_from_rebuilt_state(spark, sf_small, scratch):
@@ -146,3 +148,30 @@ def test_frame_message_stream_equals_batch_on_odd_tables(spark, odd_root):
     batch = frames_to_ticks_batch(spark, odd_root)
     assert stream.count() == batch.count() > 0
     assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
+
+
+def test_history_is_emitted_in_slices():
+    from tickcast.streaming.history import SLICE_TICKS, make_history_function, roll_history
+
+    class State:
+        exists, value = False, None
+
+        def update(self, value):
+            self.value = value
+
+    ticks = 3 * SLICE_TICKS + 7
+    rows = pd.DataFrame({"symbol": "A", "n": range(ticks), "price": 100 + np.arange(ticks) % 13})
+    state = State()
+    slices = list(make_history_function(["n"], ["symbol", "n"])(("A",), iter([rows]), state))
+    assert [len(s) for s in slices] == [SLICE_TICKS] * 3 + [7]
+    _, _, volatility, prices, vols = roll_history([], [], rows["price"].to_numpy(dtype=float))
+    assert np.allclose(np.concatenate([s["realized_volatility"] for s in slices]), volatility, atol=1.1e-6)
+    assert state.value[0] == ticks and state.value[1] == prices
+
+
+def test_a_stream_without_usable_messages_gives_an_empty_result(spark, scratch):
+    from tickcast.plans.streams import enrich_tick_stream
+    from tickcast.schemas import TICK_MESSAGES
+
+    spark.createDataFrame([], TICK_MESSAGES).write.parquet(os.path.join(scratch, "tick_messages.parquet"))
+    assert enrich_tick_stream(spark, scratch).count() == 0

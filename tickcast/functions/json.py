@@ -19,37 +19,29 @@ _FLOAT_TYPES = ("FLOAT", "DOUBLE")
 def is_json_object(text: Column) -> Column:
     """True when the whole text is exactly one JSON object; never null.
 
-    The text is tokenised as the only element of a JSON array, so trailing text,
-    a second value, a syntax error or a truncated line all fail, and it must open
-    with ``{``. This is one streaming pass with nothing materialised.
+    Three readings must agree, because each stops at another kind of fault: as the
+    only element of an array and as the only field of an object, text after the
+    closing brace breaks one or the other; the strict parser refuses single quotes.
     """
     single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
+    enclosed = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}")))) == F.lit(1)
+    strict = F.from_json(text, "_none BOOLEAN, _fault STRING", {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_fault"})
     opens_object = text.rlike(r"^\s*\{")
-    return F.coalesce(single & opens_object, F.lit(False))
+    return F.coalesce(opens_object & single & enclosed & strict["_fault"].isNull(), F.lit(False))
 
 
-def object_fields(text: Column, names: list[str]) -> Column:
+def object_fields(text: Column, names: list[str], more: str = "") -> Column:
     """The named top-level fields of a JSON object as a struct of VARIANT values,
     parsed once; null when the text is not exactly one JSON object.
 
     Each VARIANT keeps the JSON type of its value, so the typed accessors below can
     tell a quoted number from a number. A missing field is a SQL null, a JSON null
-    a VARIANT of type VOID.
+    a VARIANT of type VOID. ``more`` adds fields of other types to the schema.
     """
-    schema = ", ".join(f"`{n}` VARIANT" for n in names)
+    schema = ", ".join([f"`{n}` VARIANT" for n in names] + [more] * bool(more))
     return F.when(is_json_object(text), F.from_json(text, schema))
 
 
-def parse_object(text: Column) -> Column:
-    """The text as a VARIANT when it is exactly one JSON object, else null."""
-    return F.when(is_json_object(text), F.try_parse_json(text))
-
-
-def field(obj: Column, name: str) -> Column:
-    """Top-level field ``name`` of a parsed object as a VARIANT (null when absent)."""
-    return F.try_variant_get(obj, f"$.{name}", "variant")
-
-
 def json_type(value: Column) -> Column:
     """JSON type name of a VARIANT value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID for null..."""
     return F.schema_of_variant(value)
@@ -84,16 +76,11 @@ def as_string(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def typed_field(obj: Column, name: str, kind: str) -> Column:
-    """Field ``name`` of a VARIANT object when its JSON type is ``kind``, else null.
+def typed_value(value: Column, kind: str) -> Column:
+    """A VARIANT value when its JSON type is ``kind``, else null.
 
     ``kind`` is ``string``, ``number`` (read as double) or ``integer`` (read as bigint).
     """
-    return typed_value(field(obj, name), kind)
-
-
-def typed_value(value: Column, kind: str) -> Column:
-    """A VARIANT value when its JSON type is ``kind`` (see ``typed_field``), else null."""
     if kind == "string":
         return F.when(is_string(value), as_string(value))
     if kind == "number":

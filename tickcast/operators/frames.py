@@ -19,17 +19,17 @@ def parse_frames(frames: DataFrame, value: str = "value") -> DataFrame:
 
     ``frame_type`` is the top-level type when it is a JSON string; ``trade_count``
     the length of ``data`` when it is an array; both null when not parsed. The
-    line is parsed once; ``_data`` keeps the trades as VARIANT values.
+    line is parsed once; ``_data`` keeps the text of each trade, so that a fault in
+    one trade, such as a repeated key, leaves the others and the count alone.
     """
     text = F.col(value)
     staged = frames.withColumns({
         "parsed": js.is_json_object(text),
-        "_obj": js.object_fields(text, ["type", "data"]),
+        "_obj": js.object_fields(text, ["type"], "data ARRAY<STRING>"),
     })
-    data = F.try_variant_get(F.col("_obj.data"), "$", "array<variant>")
     return staged.withColumns({
         "frame_type": js.typed_value(F.col("_obj.type"), "string"),
-        "_data": data,
+        "_data": F.col("_obj.data"),
     }).withColumn("trade_count", F.when(F.col("_data").isNotNull(), F.size(F.col("_data")).cast("int"))).drop("_obj")
 
 
@@ -51,13 +51,13 @@ def explode_trades(frames: DataFrame) -> DataFrame:
     is_trade = F.coalesce(F.col("frame_type") == F.lit("trade"), F.lit(False))
     trades = F.when(is_trade, F.col("_data"))
     exploded = parsed.select(*frames.columns, F.posexplode(trades).alias("position", "_trade"))
-    t = F.col("_trade")
-    return exploded.withColumns({
+    t = F.from_json("_trade", "s VARIANT, p VARIANT, v VARIANT, t VARIANT")
+    return exploded.withColumn("_trade", t).withColumns({
         "position": F.col("position").cast("int"),
-        "symbol": js.typed_field(t, "s", "string"),
-        "price": js.typed_field(t, "p", "number"),
-        "volume": js.typed_field(t, "v", "number"),
-        "trade_ms": js.typed_field(t, "t", "integer"),
+        "symbol": js.typed_value(F.col("_trade.s"), "string"),
+        "price": js.typed_value(F.col("_trade.p"), "number"),
+        "volume": js.typed_value(F.col("_trade.v"), "number"),
+        "trade_ms": js.typed_value(F.col("_trade.t"), "integer"),
     }).drop("_trade")
 
 

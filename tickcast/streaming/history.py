@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from tickcast.schemas import HISTORY_STATE
 
 WINDOW_SIZE = 100
+SLICE_TICKS = 1000  # ticks whose windows are held and emitted at once
 _QUANTUM = Decimal("0.000001")
 
 
@@ -99,7 +100,8 @@ def make_history_function(order: Sequence[str], passthrough: Sequence[str], size
                           seeded: bool = False):
     """State function for ``applyInPandasWithState``: sorts a symbol's rows of the
     micro-batch by ``order``, rolls the history and emits one row per tick with the
-    ``passthrough`` columns, its ordinal ``k``, volatility and both windows.
+    ``passthrough`` columns, its ordinal ``k``, volatility and both windows. Windows
+    are built and emitted for ``SLICE_TICKS`` ticks at a time.
 
     With ``seeded``, rows carrying ``_seed_*`` values are saved histories (see
     ``seed_rows``): they start a symbol's state when it has none yet, and a state
@@ -130,15 +132,18 @@ def make_history_function(order: Sequence[str], passthrough: Sequence[str], size
                 state.update((int(ticks), prices[-size:], vols[-size:]))
             return
         batch = batch.sort_values(order, kind="stable").reset_index(drop=True)
-        windows, vol_windows, vols_new, prices_tail, vols_tail = roll_history(
-            prices, vols, batch["price"].to_numpy(dtype=np.float64), size)
-        out = batch[passthrough].copy()
-        out["k"] = np.arange(ticks + 1, ticks + 1 + len(batch), dtype=np.int64)
-        out["realized_volatility"] = vols_new
-        out["prices"] = windows
-        out["vols"] = vol_windows
-        state.update((int(ticks + len(batch)), prices_tail, vols_tail))
-        yield out
+        for start in range(0, len(batch), SLICE_TICKS):
+            part = batch.iloc[start:start + SLICE_TICKS]
+            windows, vol_windows, vols_new, prices, vols = roll_history(
+                prices, vols, part["price"].to_numpy(dtype=np.float64), size)
+            out = part[passthrough].copy()
+            out["k"] = np.arange(ticks + 1, ticks + 1 + len(part), dtype=np.int64)
+            out["realized_volatility"] = vols_new
+            out["prices"] = windows
+            out["vols"] = vol_windows
+            ticks = int(ticks + len(part))
+            yield out
+        state.update((ticks, prices, vols))
 
     return advance
 

@@ -28,6 +28,7 @@ from tickcast.operators.ticks import filter_symbols, subscribed_symbols
 from tickcast.operators.windows import fit_tasks
 from tickcast.schemas import ENRICHED_COLUMNS
 from tickcast.sources.jdbc import append_enriched_jdbc
+from tickcast.sources.tables import read_stream_output
 from tickcast.streaming.history import stream_history
 
 MESSAGE_ORDER = ("record_timestamp", "partition", "offset")
@@ -218,4 +219,4 @@ def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> No
 
 def read_enriched_output(spark: SparkSession, out_path: str) -> DataFrame:
     """The enriched rows written by ``enrich_stream`` (all micro-batches)."""
-    return spark.read.parquet(out_path).select(*ENRICHED_COLUMNS)
+    return read_stream_output(spark, out_path, "enriched_ticks")
