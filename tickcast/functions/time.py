@@ -19,7 +19,3 @@ def epoch_ms_to_timestamp(ms: Column) -> Column:
 def timestamp_to_epoch_ms(ts: Column) -> Column:
     """Whole epoch milliseconds of a timestamp (the sub-millisecond part is dropped)."""
     return F.unix_millis(ts.cast("timestamp"))
-
-
-def truncate_to_millis(ts: Column) -> Column:
-    return F.date_trunc("millisecond", ts)

@@ -26,6 +26,20 @@ def tick_ohlcv(spark: SparkSession, root: str) -> DataFrame:
     return tk.tick_ohlcv(valid).select("seq", "symbol", "open", "high", "low", "close", "volume", "timestamp")
 
 
+def intraday_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute open, high, low, close and volume bars of every pair, for charts and bar-based analysis.
+
+    A minute without a valid tick has no bar. Bars are partly built before the shuffle,
+    so the hot pair's ticks never meet in one task.
+    """
+    valid = tk.valid_ticks(_ticks(spark, root)).where(is_finite(F.col("volume"))).dropDuplicates(["seq"])
+    place = F.struct("timestamp", "seq")
+    minute = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / F.lit(60)) * F.lit(60))
+    return (valid.groupBy("symbol", minute.alias("bar_start"))
+            .agg(F.min_by("price", place).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+                 F.max_by("price", place).alias("close"), F.sum("volume").alias("volume")))
+
+
 def tick_log_returns(spark: SparkSession, root: str) -> DataFrame:
     """Log return of each valid tick against the previous tick of its symbol."""
     numbered = tk.ordered_ticks(_ticks(spark, root))
@@ -273,3 +287,12 @@ def run_publish_ticks(spark: SparkSession, root: str, servers: str, topic: str =
     from tickcast.sources.topic import publish
 
     publish(encode_tick_messages(spark, root).select("key", "value"), servers, topic)
+
+INTRADAY_BARS_SQL = """
+WITH valid AS (
+  SELECT DISTINCT ON (seq) * FROM trade_ticks
+  WHERE symbol IS NOT NULL AND "timestamp" IS NOT NULL AND isfinite(price) AND price > 0 AND isfinite(volume))
+SELECT symbol, date_trunc('minute', "timestamp") AS bar_start, arg_min(price, ("timestamp", seq)) AS open, max(price) AS high,
+       min(price) AS low, arg_max(price, ("timestamp", seq)) AS close, sum(volume) AS volume
+FROM valid GROUP BY ALL
+"""
