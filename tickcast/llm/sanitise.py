@@ -123,7 +123,9 @@ def revealing_words(texts: DataFrame) -> DataFrame | None:
     shared = F.log("together") + total - F.log("term_texts") - F.log("entity_texts")
     revealing = (pairs.join(frequency, "term").join(entities, "entity")
                  .where(shared >= DISCLOSURE * (total - F.log("entity_texts"))).select("term").distinct())
-    return held.join(revealing, "term")
+    held.join(revealing, "term").write.parquet(f"{folder}/revealing")
+    found = spark.read.parquet(f"{folder}/revealing")
+    return None if found.isEmpty() else found
 
 
 def find_personal_data(documents: DataFrame, text: str = "text", to: str = "spans") -> DataFrame:
