@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import slow
@@ -51,6 +54,34 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(map(tuple, found.collect())) == slow.near_duplicate_groups([(i, text) for i, text, _ in rows])
 
 
+def test_near_duplicates_around_the_threshold_match_all_pairs(spark, monkeypatch):
+    # Copies of one text with one to seven changed words: some pairs are just similar enough, others just not.
+    monkeypatch.setattr(jaccard_join, "BLOCK", 10)
+    pick, rows = random.Random(7), []
+    for i in range(150):
+        words = [f"w{k}" for k in range(150)]
+        for place in pick.sample(range(150), pick.randint(1, 7)):
+            words[place] = f"changed{i}"
+        rows.append((i, " ".join(words)))
+    found = jaccard_join.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    groups = slow.near_duplicate_groups(rows)
+    assert len({group for *_, group in groups}) > 1
+    assert sorted(map(tuple, found.collect())) == groups
+
+
+def test_sketches_compared_in_blocks_lose_no_similar_pair():
+    pick = np.random.default_rng(3)
+    base = pick.integers(0, 1 << 63, 90, dtype=np.uint64)
+    sets = [np.unique(np.append(pick.choice(base, n, replace=False), pick.integers(0, 1 << 63, 6, dtype=np.uint64)))
+            for n in pick.integers(40, 90, 80)]
+    sketches = jaccard_join.parity_sketches(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    block = pa.table({"node": np.arange(80), "component": np.arange(80) % 3, "size": [*map(len, sets)], "sketch": sketches})
+    found = set(map(tuple, jaccard_join.close_across(block, block.slice(0, 60)).tolist()))
+    similar = {(a, b) for b in range(80) for a in range(b) if a < 60 and a % 3 != b % 3
+               and 4 * len(np.intersect1d(sets[a], sets[b])) >= 3 * len(np.union1d(sets[a], sets[b]))}
+    assert similar and similar <= found
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert jaccard_join.group_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -11,7 +11,9 @@ an exact bound on small parity sketches, and is then verified on the full sets.
 
 Nothing is capped. A set with too few informative segments, because it consists of common shingles,
 is indexed by its rarest shingles as well, of which two similar sets always share one. Groups of any
-size are linked through their neighbours in each index entry.
+size are linked through their neighbours in each index entry. Where an entry still holds several
+groups after that, its sketches are compared across them, block by block, and only pairs within the
+bound become rows.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +40,8 @@ COMMON_IN_BATCH = 3  # texts of one batch that must hold a shingle for it to be
 COMMON_KEPT = 500_000  # bounds the list of common shingles; others only cost time
 FILTER_WORDS = 1 << 17  # 64-bit words of the filter that picks the sets to verify
 CHAINED = 2  # earlier neighbours in an index entry that each set is compared with, besides the first
+BLOCK = 1000  # sets of a large index entry that one task compares with as many others
+COMPARED_AT_ONCE = 1 << 20  # pairs of sketches in memory
 
 
 def most_apart(size: int, other: int) -> int:
@@ -272,6 +277,78 @@ def find_links(documents: DataFrame, described: DataFrame, pairs: DataFrame, fol
     return spark.read.parquet(f"{folder}/links")
 
 
+def split_entries(candidates: DataFrame, components: DataFrame) -> DataFrame:
+    """The members (key, members, node, component) of large index entries that lie in several components.
+
+    Of entries with the same members one is kept.
+    """
+    members = (candidates.where("large").select(F.col("a").alias("key"), F.col("b").alias("node"))
+               .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    split = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"),
+                                        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("same"))
+             .where("low < high").groupBy("same", "members").agg(F.min("key").alias("key")))
+    return members.join(split.select("key", "members"), "key")
+
+
+def sketches_by_width(block: pa.Table) -> dict[int, tuple[np.ndarray, ...]]:
+    """Node, component, size and sketch of the sets of a block, for each number of words in a sketch."""
+    widths = block.column("sketch").combine_chunks().value_lengths().to_numpy()
+    found = {}
+    for width in np.unique(widths).tolist():
+        rows = block.filter(pa.array(widths == width))
+        sketch = rows.column("sketch").combine_chunks().flatten().to_numpy().reshape(-1, width)
+        found[width] = (*(rows.column(c).to_numpy() for c in ("node", "component", "size")), sketch)
+    return found
+
+
+def close_across(left: pa.Table, right: pa.Table) -> np.ndarray:
+    """Pairs of nodes from two blocks, of different components, whose sizes and sketches leave room for a link."""
+    found = [np.empty((0, 2), np.int64)]
+    others = sketches_by_width(right)
+    for width, (node, component, size, sketch) in sketches_by_width(left).items():
+        for other_width, (other, other_component, other_size, other_sketch) in others.items():
+            words, mine = min(width, other_width), sketch
+            if max(width, other_width) > 2 * words:
+                continue  # one set is more than 4/3 of the other
+            if width > words:
+                mine = sketch[:, :words] ^ sketch[:, words:]
+            if other_width > words:
+                other_sketch = other_sketch[:, :words] ^ other_sketch[:, words:]
+            step = max(1, COMPARED_AT_ONCE // len(other))
+            for start in range(0, len(node), step):
+                some = slice(start, start + step)
+                sizes, other_sizes = size[some, None], other_size[None]
+                unlike = np.zeros((len(node[some]), len(other)), dtype=np.int32)
+                for word in range(words):
+                    unlike += np.bitwise_count((mine[some, word, None] ^ other_sketch[None, :, word]).view(np.uint64))
+                a, b = np.nonzero((7 * unlike <= sizes + other_sizes) & (component[some, None] != other_component[None])
+                                  & (4 * np.minimum(sizes, other_sizes) >= 3 * np.maximum(sizes, other_sizes)))
+                found.append(np.sort(np.column_stack((node[some][a], other[b])), axis=1))
+    return np.unique(np.concatenate(found), axis=0)
+
+
+def pairs_across(candidates: DataFrame, components: DataFrame, described: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of sets that share a large index entry but no component, if their sketches are close.
+
+    Entries are cut into blocks, and a task compares two blocks at a time, so its size is bounded.
+    """
+    sketches = described.select(F.col("digest").alias("node"), "size", "sketch").dropDuplicates(["node"])
+    blocks = F.ceil(F.col("members") / BLOCK)
+    mine = F.pmod(F.xxhash64("node"), blocks)
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1),
+                        lambda i: F.struct(F.least(i, "block").alias("left"), F.greatest(i, "block").alias("right")))
+    placed = (split_entries(candidates, components).withColumn("block", mine).withColumn("cell", F.explode(cells))
+              .join(sketches, "node").select("key", "cell.left", "cell.right", "block", "node", "component", "size", "sketch"))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        in_left = pc.equal(cell.column("block"), cell.column("left"))
+        in_right = pc.equal(cell.column("block"), cell.column("right"))
+        close = close_across(cell.filter(in_left), cell.filter(in_right))
+        return pa.table({"a": close[:, 0], "b": close[:, 1]})
+
+    return placed.groupBy("key", "left", "right").applyInArrow(compare, "a long, b long").distinct()
+
+
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
     """Set size and component of every row of ``documents`` (doc_id, text).
 
@@ -293,15 +370,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     links = find_links(documents, rows, pairs, f"{folder}/first")
     components = connected_components(links)
 
-    # Large entries whose members are still in several components: compare those across components.
-    members = (candidates.where("large").select(F.col("a").alias("key"), F.col("b").alias("node"))
-               .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = members.join(split.select("key"), "key")
-    other = members.toDF("key", "other", "other_component")
-    across = (members.join(other, "key").where("component < other_component")
-              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-              .join(pairs, ["a", "b"], "left_anti"))
+    across = pairs_across(candidates, components, rows).join(pairs, ["a", "b"], "left_anti")
     more = find_links(documents, rows, across, f"{folder}/second")
     if not more.isEmpty():
         components = connected_components(links.unionAll(more))
