@@ -90,10 +90,11 @@ def parity_sketches(shingles: np.ndarray, begins: np.ndarray) -> pa.ListArray:
     """For each set, bits that tell whether an odd number of its shingles fall on them, in 64-bit words.
 
     Two sets differ in at least as many shingles as their sketches differ in bits. A sketch has a
-    power of two of bits, at least one for each shingle, so the larger of two can be folded.
+    power of two of bits, at least two for each shingle, so the larger of two can be folded and few
+    shingles cancel each other.
     """
     sizes = np.diff(begins)
-    bits = np.left_shift(1, np.ceil(np.log2(np.maximum(sizes, 64))).astype(np.int64))
+    bits = np.left_shift(1, np.ceil(np.log2(np.maximum(2 * sizes, 64))).astype(np.int64))
     places = np.concatenate(([0], np.cumsum(bits)))
     at = np.repeat(places[:-1], sizes) + ((shingles >> np.uint64(20)).astype(np.int64) & (np.repeat(bits, sizes) - 1))
     odd = np.bincount(at, minlength=places[-1]) & 1
