@@ -41,6 +41,7 @@ COMMON_KEPT = 500_000  # bounds the list of common shingles; others only cost ti
 FILTER_WORDS = 1 << 17  # 64-bit words of the filter that picks the sets to verify
 CHAINED = 2  # earlier neighbours in an index entry that each set is compared with, besides the first
 BLOCK = 1000  # sets of a large index entry that one task compares with as many others
+KEY_BITS = np.uint64(0xFFFFFFFFFFFF0000)  # 48 bits tell index entries apart; zeros at the end compress in the shuffle
 COMPARED_AT_ONCE = 1 << 20  # pairs of sketches in memory
 
 
@@ -166,7 +167,7 @@ def index_keys(shingles: np.ndarray, common: np.ndarray, texts: np.ndarray) -> n
         if stop > len(filled):
             rarest = np.lexsort((shingles, frequency))[: size - (3 * size + 3) // 4 + 1]
             keys.append(scramble(shingles[rarest] ^ label))
-    return np.unique(scramble(np.concatenate(keys)))
+    return np.unique(scramble(np.concatenate(keys)) & KEY_BITS)
 
 
 def index_sets(documents: DataFrame, common: DataFrame) -> DataFrame:
