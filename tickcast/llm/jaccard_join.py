@@ -329,26 +329,34 @@ def close_across(left: pa.Table, right: pa.Table) -> np.ndarray:
     return np.unique(np.concatenate(found), axis=0)
 
 
-def pairs_across(candidates: DataFrame, components: DataFrame, described: DataFrame) -> DataFrame:
+def pairs_across(candidates: DataFrame, components: DataFrame, described: DataFrame, folder: str) -> DataFrame:
     """Distinct pairs (a, b) of sets that share a large index entry but no component, if their sketches are close.
 
     Entries are cut into blocks, and a task compares two blocks at a time, so its size is bounded.
+    A pair becomes a row in the first entry that it shares only.
     """
-    sketches = described.select(F.col("digest").alias("node"), "size", "sketch").dropDuplicates(["node"])
+    split_entries(candidates, components).write.parquet(folder)
+    entries = candidates.sparkSession.read.parquet(folder)
+    keys = entries.groupBy("node").agg(F.collect_set("key").alias("keys"))
+    sketches = described.select(F.col("digest").alias("node"), "size", "sketch").dropDuplicates(["node"]).join(keys, "node")
     blocks = F.ceil(F.col("members") / BLOCK)
     mine = F.pmod(F.xxhash64("node"), blocks)
     cells = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1),
                         lambda i: F.struct(F.least(i, "block").alias("left"), F.greatest(i, "block").alias("right")))
-    placed = (split_entries(candidates, components).withColumn("block", mine).withColumn("cell", F.explode(cells))
-              .join(sketches, "node").select("key", "cell.left", "cell.right", "block", "node", "component", "size", "sketch"))
+    placed = (entries.withColumn("block", mine).withColumn("cell", F.explode(cells))
+              .join(sketches, "node")
+              .select("key", "cell.left", "cell.right", "block", "node", "component", "size", "sketch",
+                      F.filter("keys", lambda k: k < F.col("key")).alias("earlier")))
 
     def compare(cell: pa.Table) -> pa.Table:
         in_left = pc.equal(cell.column("block"), cell.column("left"))
         in_right = pc.equal(cell.column("block"), cell.column("right"))
         close = close_across(cell.filter(in_left), cell.filter(in_right))
+        earlier = dict(zip(cell.column("node").to_pylist(), map(frozenset, cell.column("earlier").to_pylist())))
+        close = close[np.array([earlier[a].isdisjoint(earlier[b]) for a, b in close.tolist()], dtype=bool)]
         return pa.table({"a": close[:, 0], "b": close[:, 1]})
 
-    return placed.groupBy("key", "left", "right").applyInArrow(compare, "a long, b long").distinct()
+    return placed.groupBy("key", "left", "right").applyInArrow(compare, "a long, b long")
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -372,7 +380,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     links = find_links(documents, rows, pairs, f"{folder}/first")
     components = connected_components(links)
 
-    across = pairs_across(candidates, components, rows).join(pairs, ["a", "b"], "left_anti")
+    across = pairs_across(candidates, components, rows, f"{folder}/split").join(pairs, ["a", "b"], "left_anti")
     more = find_links(documents, rows, across, f"{folder}/second")
     if not more.isEmpty():
         components = connected_components(links.unionAll(more))
