@@ -37,6 +37,12 @@ def test_symbol_filter_reaches_the_scan(spark, sf_small):
     assert scans and all("EqualTo(symbol,ORBX:KTHUSD)" in line for line in scans)
 
 
+def test_training_rows_fit_each_window_once(spark, sf_small):
+    rows = forecasts.residual_training_rows(spark, sf_small)
+    assert _plan(rows).count("ArrowEvalPython") == 1
+    assert [f.name for f in rows.schema.fields] == ["seq", "symbol", "position", "volatility", "residual", "scoring"]
+
+
 def test_topic_records_shape(spark, sf_small):
     records = as_records(ticks.encode_tick_messages(spark, sf_small).select("key", "value"))
     assert [f.name for f in records.schema.fields] == ["key", "value", "topic"]

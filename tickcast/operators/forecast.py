@@ -157,14 +157,11 @@ def residual_training_rows(windows: DataFrame) -> DataFrame:
     position and stored volatility, plus the scoring row (position n, latest
     volatility, no target). Needs ``residuals`` and ``vols``; warm-up ticks have none.
     """
-    fitted = windows.where(F.col("residuals").isNotNull())
-    train = fitted.select(
-        "seq", "symbol", F.posexplode(F.arrays_zip(F.col("vols").alias("volatility"),
-                                                   F.col("residuals").alias("residual"))).alias("position", "_row"))
-    train = train.select("seq", "symbol", F.col("position").cast("int").alias("position"),
-                         F.col("_row.volatility").alias("volatility"), F.col("_row.residual").alias("residual"),
-                         F.lit(False).alias("scoring"))
-    score = fitted.select("seq", "symbol", F.size("prices").cast("int").alias("position"),
-                          F.element_at("vols", -1).alias("volatility"), F.lit(None).cast("double").alias("residual"),
-                          F.lit(True).alias("scoring"))
-    return train.unionByName(score)
+    def row(position, volatility, residual, scoring: bool):
+        return F.struct(position.cast("int").alias("position"), volatility.alias("volatility"),
+                        residual.cast("double").alias("residual"), F.lit(scoring).alias("scoring"))
+
+    # One generator for both kinds of rows, so that each window is fitted once; null residuals give no row.
+    train = F.transform(F.arrays_zip("vols", "residuals"), lambda pair, i: row(i, pair["vols"], pair["residuals"], False))
+    score = F.array(row(F.size("prices"), F.element_at("vols", -1), F.lit(None), True))
+    return windows.select("seq", "symbol", F.explode(F.concat(train, score)).alias("_row")).select("seq", "symbol", "_row.*")
