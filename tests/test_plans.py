@@ -43,6 +43,11 @@ def test_training_rows_fit_each_window_once(spark, sf_small):
     assert [f.name for f in rows.schema.fields] == ["seq", "symbol", "position", "volatility", "residual", "scoring"]
 
 
+def test_warmup_ticks_are_cut_before_the_shuffle(spark, sf_small):
+    plan = _plan(forecasts.forecast_warmup_fallback(spark, sf_small))
+    assert "WindowGroupLimit" in plan and plan.count("FileScan parquet") == 1
+
+
 def test_topic_records_shape(spark, sf_small):
     records = as_records(ticks.encode_tick_messages(spark, sf_small).select("key", "value"))
     assert [f.name for f in records.schema.fields] == ["key", "value", "topic"]
