@@ -136,6 +136,15 @@ def test_passages_with_a_few_edits_are_found(spark):
     assert [r["doc_id"] for r in decontamination.drop_contaminated(documents, benchmark).orderBy("doc_id").collect()] == [3, 4, 5, 6]
 
 
+def test_a_document_that_begins_with_an_edited_passage_is_found(spark):
+    passage = "The quick brown fox jumps over the lazy dog while seven wizards quietly mix potions at dawn."
+    rows = [(at, passage[:at] + passage[at + 1:]) for at in range(len(passage))]
+    benchmark = spark.createDataFrame([(7, passage)], "item_id long, text string")
+    found = decontamination.find_passages(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r["doc_id"], r["edits"]) for r in found) == [(at, 1) for at in range(len(passage))]
+    assert all(r["start"] <= 1 and r["end"] >= len(passage) - 2 for r in found)
+
+
 def test_page_text_leaves_out_everything_around_the_article(spark):
     page = ("<html><head><title>T</title></head><body><nav><a href='/'>Home</a></nav><div class='ad'>Buy</div><article><h1>Head &amp; more</h1>"
             "<p>First<b> part\n</b> one<p>Second<script>var x='</p>';</script><form>Name</form></article>"

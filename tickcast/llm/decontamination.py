@@ -69,16 +69,16 @@ def index_passages(items: list[int], texts: list[str]) -> PassageIndex:
     return PassageIndex(np.array(items, dtype=np.int64), [e.tobytes() for e in encoded], codes[order], owner[order], place[order], likely)
 
 
-def align(passage: bytes, region: bytes, band: int) -> tuple[int, int, int]:
+def align(passage: bytes, region: bytes, band: int, missing: int = 0) -> tuple[int, int, int]:
     """Fewest edits of the passage inside the region, with the start and end of that part.
 
     Only diagonals from 0 to ``band`` are filled, where diagonal d pairs passage byte i with region
-    byte i + d. Costs carry their start in the low bits, so ties take the earliest start.
+    byte i + d, counted from ``missing`` bytes before the region, which match nothing. Costs carry their start in the low bits, so ties take the earliest start.
     """
     if (at := region.find(passage)) >= 0:
         return 0, at, at + len(passage)
     width, unit = band + 1, 1 << 32
-    text = np.concatenate((np.frombuffer(region, dtype=np.uint8).astype(np.int16), np.full(len(passage) + width, -1, np.int16)))
+    text = np.concatenate((np.full(missing, -1, np.int16), np.frombuffer(region, dtype=np.uint8).astype(np.int16), np.full(len(passage) + width, -1, np.int16)))
     steps = np.arange(width, dtype=np.int64) * unit
     costs = np.arange(width, dtype=np.int64)
     for i, byte in enumerate(passage):
@@ -87,7 +87,7 @@ def align(passage: bytes, region: bytes, band: int) -> tuple[int, int, int]:
         costs = np.minimum(replaced, removed)
         costs = np.minimum.accumulate(costs - steps) + steps  # bytes added by the text
     best = int(np.argmin(costs))
-    return int(costs[best] // unit), int(costs[best] % unit), min(len(passage) + best, len(region))
+    return int(costs[best] // unit), max(int(costs[best] % unit) - missing, 0), min(max(len(passage) + best - missing, 0), len(region))
 
 
 def find_in_slice(index: PassageIndex, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
@@ -124,7 +124,7 @@ def find_in_slice(index: PassageIndex, data: np.ndarray, offsets: np.ndarray) ->
         low = h * (k + 1) - (lengths.max() + 1) - k
         start = max(int(offsets[r]), low)
         stop = min(int(offsets[r + 1]), low + int(lengths[o]) + 4 * k + 2)
-        cost, begin, end = align(index.texts[o], data[start:stop].tobytes(), 4 * k + 2)
+        cost, begin, end = align(index.texts[o], data[start:stop].tobytes(), 4 * k + 2, start - low)
         found = (cost, start + begin - int(offsets[r]), start + end - int(offsets[r]))
         if cost <= k and found < best.get((r, o), (k + 1,)):
             best[r, o] = found
