@@ -120,6 +120,18 @@ def test_toxicity_on_held_out_documents(spark, sf_mid):
     assert not any(r["predicted"] and not r["toxic"] for r in held_out)
 
 
+def test_rare_toxic_words_share_the_counts_of_words_that_begin_like_them(spark):
+    # Made-up words: every toxic text has its own form of one insult; ordinary words often begin with the same letter.
+    pick = random.Random(5)
+    plain = lambda i: " ".join(f"{pick.choice('aeioug')}{pick.choice('bcdfg')}{pick.choice('aeiou')}{pick.choice('lmnr')}{pick.choice('xyz')}" for _ in range(12))
+    ending = lambda i: "".join(chr(97 + i // 26 ** k % 26) for k in range(3))
+    rows = [(f"{plain(i)} gromblé{ending(i)} {plain(i)}" if i % 5 == 0 else plain(i), int(i % 5 == 0)) for i in range(600)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    new = [(i, f"{plain(i)} gromblé{ending(i)}" if i % 2 else plain(i)) for i in range(5000, 5040)]
+    scored = toxicity.score_toxicity(spark.createDataFrame(new, "doc_id long, text string"), model).collect()
+    assert all((r["score"] >= 0.5) == bool(r["doc_id"] % 2) for r in scored)
+
+
 def test_toxicity_without_labels_or_text(spark, documents):
     model = toxicity.fit_toxicity(spark.createDataFrame([], "text string, toxic int"))
     assert all(0 <= r["score"] < 0.5 for r in toxicity.score_toxicity(documents, model).collect())
