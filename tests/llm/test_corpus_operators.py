@@ -166,6 +166,15 @@ def test_page_text_leaves_out_everything_around_the_article(spark):
     assert texts == {1: "Head & more\nFirst part one\nSecond", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div class='post'"])
+def test_page_text_keeps_the_introduction_of_an_article_with_sections(spark, tag):
+    section = "<section><h2>Part</h2><p>" + "Much longer text of a section. " * 9 + "</p></section>"
+    page = f"<body><nav>Menu</nav><{tag}><h1>Head</h1><p>Introduction.</p>{section * 2}<p>End.</p></{tag.split()[0]}><footer>Foot</footer>"
+    rows = spark.createDataFrame([(1, "http://a.example/x", page)], "page_id long, url string, html string")
+    lines = html_text.extract_main_text(rows).first()["text"].split("\n")
+    assert lines[:3] == ["Head", "Introduction.", "Part"] and lines[-1] == "End." and len(lines) == 7
+
+
 def test_archive_gives_every_payload_back(spark, scratch):
     large, rows = b"<p>" + b"x" * 2000, []
     rows = [(1, "http://a/", large), (2, "http://b/", large), (3, None, None), (4, "http://c/\r\nX: y", b"small"), (5, "u", b"small"), (None, "u", large)]

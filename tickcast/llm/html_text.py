@@ -2,7 +2,8 @@
 
 Every page scores its containers by the running text in them and votes for the best one, named
 by its path of tags and generalised class names. Spark counts the votes by host, and each page is
-then read again with its host's winning path. A page without such a container uses its own best.
+then read again with its host's winning path, widened to the whole article around it. A page without
+such a container uses its own best.
 """
 
 from __future__ import annotations
@@ -107,7 +108,21 @@ def best_container(blocks: list[Block]) -> tuple[str, float]:
     return max(scores.items(), key=lambda item: (item[1], item[0]), default=("", 0.0))
 
 
+def whole_article(blocks: list[Block], path: str) -> str:
+    """The container around ``path`` that holds the rest of its article, such as the introduction to its sections.
+
+    That is the nearest article or main, or one further out with running text of its own. Without
+    any, it is the outermost container with running text of its own.
+    """
+    running = {own for own, _, linked in blocks if linked < 0.5}
+    steps = path.split("/")
+    around = ["/".join(steps[:size]) for size in range(len(steps), 0, -1)]
+    articles = [a for a, step in zip(around, reversed(steps)) if step.partition(".")[0] in ("article", "main")]
+    return next((a for a in reversed(articles or around) if a in running), articles[0] if articles else path)
+
+
 def text_under(blocks: list[Block], path: str) -> str:
+    path = whole_article(blocks, path)
     return "\n".join(text for own, text, _ in blocks if own == path or own.startswith(path + "/"))
 
 
