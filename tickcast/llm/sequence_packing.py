@@ -26,7 +26,7 @@ from tickcast.session import run_folder
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-GROUP_ROWS = 50_000  # pieces of one length that are numbered in one task
+GROUP_ROWS = 1_000  # pieces of one length that are numbered together
 # The fit ends when no step would change a repeat count by half a sequence, or by this share of all pieces.
 SMALLEST_STEP, SMALLEST_SHARE = 0.5, 1e-5
 
