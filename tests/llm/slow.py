@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import Counter
 
@@ -56,3 +57,48 @@ def warc_payload_sizes(content: bytes) -> list[int]:
         sizes.append(size)
         content = rest[size + 4:]
     return sorted(sizes)
+
+
+def runs(words: list[str], least: int = 24, periods: int = 3) -> list[tuple[int, int, int]]:
+    """All maximal stretches with a smallest period, by trying every period at every place."""
+    found = []
+    for period in range(1, len(words) // periods + 1):
+        start = 0
+        while start + period < len(words):
+            end = start
+            while end + period < len(words) and words[end] == words[end + period]:
+                end += 1
+            length = end - start + period
+            if length >= max(least, periods * period) and not any(
+                    s <= start and start + length <= s + n and period % p == 0 for s, n, p in found):
+                found.append((start, length, period))
+            start = max(end, start + 1)
+    return sorted(found, key=lambda run: (run[0], run[2]))
+
+
+def repair(turns: list[tuple[str, str, str]]) -> tuple[int, str, list[tuple[str, str]]]:
+    """Cost, edits and result of the cheapest repair of (role, text, fault), by searching all edit lists in order."""
+    waiting, best = [(0, "", 0, "", ())], {}
+    while True:
+        cost, edits, place, last, done = heapq.heappop(waiting)
+        if place == len(turns) and last in ("", "a"):
+            return cost, edits, list(done)
+        if (place, last) in best:
+            continue
+        best[place, last] = True
+        follows = "a" if last == "u" else "u"
+        role = {"a": "assistant", "u": "user"}[follows]
+        heapq.heappush(waiting, (cost + 3, edits + "I", place, follows, (*done, (role, ""))))
+        if place < len(turns):
+            own, text, fault = turns[place]
+            heapq.heappush(waiting, (cost + 4, edits + "D", place + 1, last, done))
+            if fault not in ("blank", "duplicate"):
+                extra = 3 * (fault == "truncated")
+                heapq.heappush(waiting, (cost + extra + 3, edits + "R", place + 1, follows, (*done, (role, text))))
+                if own[:1] == follows or (last == "" and own[:1] == "s"):
+                    heapq.heappush(waiting, (cost + extra, edits + "K", place + 1, own[:1], (*done, (own, text))))
+
+
+def fault_of(turn: tuple[str, str], earlier: list[tuple[str, str]]) -> str:
+    visible = re.findall(r"[^\x20\x09-\x0D]", turn[1])
+    return "blank" if not visible else "duplicate" if turn in earlier else "" if visible[-1] in ".!?" else "truncated"
