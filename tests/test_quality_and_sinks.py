@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import types as T
 
 from tickcast.operators import quality as qc
-from tickcast.plans.extracts import run_extract_refresh
+from tickcast.plans.extracts import run_extract_refresh, run_repair
 from tickcast.schemas import ENRICHED
-from tickcast.sources.sinks import refresh_table, write_by_trade_date
+from tickcast.sources.sinks import enriched_rows, enriched_table, read_enriched, read_refreshed, refresh_table
 
 T1 = dt.datetime(2026, 3, 2, 1, tzinfo=dt.timezone.utc)
 T2 = dt.datetime(2026, 3, 2, 2, tzinfo=dt.timezone.utc)
@@ -48,31 +48,47 @@ def _enriched(spark, symbol, close):
 def test_refresh_keeps_previous_table_when_the_build_fails(spark, scratch):
     target = os.path.join(scratch, "extract")
     run_extract_refresh(spark, _enriched(spark, "S", 5.0), target, symbol="S")
-    assert spark.read.parquet(target).count() == 1
+    assert read_refreshed(spark, target).count() == 1
     broken = _enriched(spark, "S", 6.0).selectExpr("*", "raise_error('boom') AS fail")
     with pytest.raises(Exception):
         refresh_table(broken, target)
-    assert [r["close"] for r in spark.read.parquet(target).collect()] == [5.0]
+    assert [r["close"] for r in read_refreshed(spark, target).collect()] == [5.0]
     # Two runs in a row leave the same extract.
     run_extract_refresh(spark, _enriched(spark, "S", 5.0), target, symbol="S")
-    assert [r["close"] for r in spark.read.parquet(target).collect()] == [5.0]
+    assert [r["close"] for r in read_refreshed(spark, target).collect()] == [5.0]
 
 
-def test_refresh_fails_the_run_on_a_failing_check(spark, scratch):
+def test_an_extract_that_fails_its_checks_is_never_shown(spark, scratch):
     target = os.path.join(scratch, "extract")
+    run_extract_refresh(spark, _enriched(spark, "S", 4.0), target, symbol="S")
     bad = _enriched(spark, "S", 5.0).unionByName(_enriched(spark, "S", 5.0))  # duplicate timestamp
     with pytest.raises(qc.QualityGateError):
         run_extract_refresh(spark, bad, target, symbol="S")
+    assert [r["close"] for r in read_refreshed(spark, target).collect()] == [4.0]
+    report = run_extract_refresh(spark, bad, target, symbol="S", enforce=False)
+    assert report.where("not passed").count() == 1 and read_refreshed(spark, target).count() == 2
 
 
-def test_date_partitioned_write_replaces_only_given_dates(spark, scratch):
+def test_a_refreshed_catalog_name_shows_the_newest_table(spark):
+    run_extract_refresh(spark, _enriched(spark, "S", 4.0), "pair_extract", symbol="S")
+    run_extract_refresh(spark, _enriched(spark, "S", 5.0), "pair_extract", symbol="S")
+    with pytest.raises(Exception):
+        refresh_table(_enriched(spark, "S", 6.0).selectExpr("*", "raise_error('boom') AS fail"), "pair_extract")
+    assert [r["close"] for r in read_refreshed(spark, "pair_extract").collect()] == [5.0]
+
+
+def test_repair_drops_copies_and_keeps_rows_that_arrive_meanwhile(spark, scratch):
     path = os.path.join(scratch, "enriched")
-    day1 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-    day2 = dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc)
-    rows = [("S", 1.0, 1.0, 1.0, 1.0, 1.0, day1, 0.0, 1.0, 0.0, 0.0),
-            ("S", 2.0, 2.0, 2.0, 2.0, 1.0, day2, 0.0, 2.0, 0.0, 0.0)]
-    write_by_trade_date(spark.createDataFrame(rows, ENRICHED), path, replace="all")
-    new_day2 = [("S", 3.0, 3.0, 3.0, 3.0, 1.0, day2, 0.0, 3.0, 0.0, 0.0)]
-    write_by_trade_date(spark.createDataFrame(new_day2, ENRICHED), path, replace="dates")
-    closes = sorted(r["close"] for r in spark.read.parquet(path).collect())
-    assert closes == [1.0, 3.0]
+    rows = _enriched(spark, "S", float("nan")).unionByName(_enriched(spark, "S", None)).unionByName(_enriched(spark, "T", 1.0))
+    table = enriched_table(spark, path)
+    for _ in range(3):
+        table.append(enriched_rows(rows))
+    run_repair(spark, path)
+    assert read_enriched(spark, path).count() == 3
+
+    def change(before):
+        table.append(enriched_rows(_enriched(spark, "U", 2.0)))
+        return before
+
+    table.rewrite(change)
+    assert read_enriched(spark, path).count() == 4

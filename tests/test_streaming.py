@@ -10,9 +10,11 @@ import shutil
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duck_rows
 from tickcast.plans.streams import STREAM_PRICE_HISTORY_SQL
+from tickcast.sources.sinks import enriched_table, read_enriched, read_refreshed
 from tickcast.sources.tables import read_table, read_table_stream
 from tickcast.streaming import jobs
 
@@ -79,7 +81,7 @@ def test_enrich_stream_writes_rows_in_fixed_order(spark, sf_small, scratch):
             _land(p)
         history = jobs.message_history(read_table_stream(spark, scratch, "tick_messages"))
         jobs.await_all([jobs.enrich_stream(history, out, ck)])
-    enriched = jobs.read_enriched_output(spark, out)
+    enriched = read_enriched(spark, out)
     assert enriched.columns == ["symbol", "open", "high", "low", "close", "volume", "timestamp",
                                 "realized_volatility", "final_forecast", "arima_pred", "xgboost_resid"]
     _cols, expected = duck_rows(scratch, STREAM_PRICE_HISTORY_SQL)
@@ -87,9 +89,13 @@ def test_enrich_stream_writes_rows_in_fixed_order(spark, sf_small, scratch):
     bad = enriched.where("abs(final_forecast - (arima_pred + xgboost_resid)) > 1e-6 * abs(final_forecast) "
                          "AND NOT (arima_pred = 0.0 AND xgboost_resid = 0.0 AND final_forecast = close)")
     assert bad.count() == 0
-    # The third run has no new input and writes no new batch folder.
-    batches = [d for d in os.listdir(out) if d.startswith("batch_id=")]
-    assert len(batches) == 2
+    # The third run has no new input and adds nothing, and neither does a batch that is replayed.
+    snapshot = enriched_table(spark, out).snapshot()
+    assert snapshot.number == 2
+    replayed = spark.createDataFrame([("S", 1.0, 1.0, None, 0.0, [1.0], [0.0])], "symbol string, price double, volume double, "
+                                     "timestamp timestamp, realized_volatility double, prices array<double>, vols array<double>")
+    jobs.enrich_batch_writer(out, ck)(replayed, 1)
+    assert enriched_table(spark, out).snapshot() == snapshot
 
 
 def test_stream_resumes_from_rebuilt_state(spark, sf_small, scratch):
@@ -101,12 +107,12 @@ def test_stream_resumes_from_rebuilt_state(spark, sf_small, scratch):
     os.rename(_staged(paths[0]), os.path.join(first_half, "tick_messages.parquet"))
     state = os.path.join(scratch, "state")
     run_rebuild_state(spark, first_half, state)
-    # A new stream, without checkpoint, over the second half only, seeded with the state.
+    # A new stream, without checkpoint, over the second half only, continuing the state.
     _land(paths[1])
     out = os.path.join(scratch, "history")
     messages = read_table_stream(spark, scratch, "tick_messages")
     jobs.await_all([jobs.history_stream(messages, out, os.path.join(scratch, "ck"),
-                                        seed=jobs.read_state_stream(spark, state))])
+                                        initial=read_refreshed(spark, state))])
     got = spark.read.parquet(out).select("partition", "offset", "symbol", "prices", "vols")
     # The whole table's history, restricted to the second half's messages.
     whole = os.path.join(scratch, "whole")
@@ -154,7 +160,7 @@ def test_history_is_emitted_in_slices():
     from tickcast.streaming.history import SLICE_TICKS, make_history_function, roll_history
 
     class State:
-        exists, value = False, None
+        exists, get, value = False, None, None
 
         def update(self, value):
             self.value = value
@@ -175,3 +181,28 @@ def test_a_stream_without_usable_messages_gives_an_empty_result(spark, scratch):
 
     spark.createDataFrame([], TICK_MESSAGES).write.parquet(os.path.join(scratch, "tick_messages.parquet"))
     assert enrich_tick_stream(spark, scratch).count() == 0
+
+
+TICKS = ["symbol", "close", "volume", "timestamp", "realized_volatility"]
+
+
+def test_a_stream_resumed_from_saved_state_equals_one_that_never_stopped(spark, sf_small):
+    from tickcast.operators.messages import valid_messages
+    from tickcast.plans.streams import enrich_tick_stream, stream_enrich_from_state
+
+    messages = valid_messages(read_table(spark, sf_small, "tick_messages"))
+    later = messages.where("record_timestamp >= timestamp'2026-03-06 00:00:00+00:00'").count()
+    resumed, whole = stream_enrich_from_state(spark, sf_small), enrich_tick_stream(spark, sf_small)
+    assert 0 < resumed.count() == later < whole.count()
+    assert resumed.select(TICKS).exceptAll(whole.select(TICKS)).count() == 0
+    near = "abs(a.final_forecast - b.final_forecast) <= 1e-6 * abs(a.final_forecast)"
+    same_tick = " and ".join(f"a.{c} <=> b.{c}" for c in TICKS)
+    assert resumed.alias("a").join(whole.alias("b"), F.expr(f"{same_tick} and {near}"), "left_anti").count() == 0
+
+
+def test_history_and_live_ticks_fill_one_table(spark, sf_small):
+    from tickcast.plans.streams import BACKFILL_THEN_STREAM_TICKS_SQL, backfill_then_stream
+
+    table = backfill_then_stream(spark, sf_small)
+    assert_same_rows(table.select(TICKS), sf_small, BACKFILL_THEN_STREAM_TICKS_SQL)
+    assert table.where("final_forecast is null or arima_pred is null or xgboost_resid is null").count() == 0

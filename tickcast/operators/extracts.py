@@ -34,6 +34,11 @@ def replayed_rows(df: DataFrame, count_column: str = "copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_column)).where(F.col(count_column) > 1)
 
 
+def without_copies(df: DataFrame) -> DataFrame:
+    """Each row once; rows are copies if they are equal in every column (nulls equal, NaN equal)."""
+    return df.distinct()
+
+
 def forecast_sum_violations(enriched: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Rows whose forecast is neither the sum of its two parts nor the price fallback.
 

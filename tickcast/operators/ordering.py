@@ -75,47 +75,23 @@ def _key_cols(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def bucket_counts(df: DataFrame, key: str | Sequence[str], bucket: Column,
-                  distinct_on: str | None = None) -> DataFrame:
-    """Ticks per (key, bucket), with the ordinal each bucket starts after.
-
-    Columns: key..., ``_bucket``, ``_n``, ``_start`` (ticks of the key in earlier
-    buckets) and ``_total`` (ticks of the key). One row per non-empty bucket, so
-    the table grows with time span times keys, not with ticks.
-    """
-    keys = _key_cols(key)
-    counted = df.select(*keys, bucket.alias("_bucket"), *( [distinct_on] if distinct_on else []))
-    agg = F.count_distinct(distinct_on) if distinct_on else F.count(F.lit(1))
-    counts = counted.groupBy(*keys, "_bucket").agg(agg.alias("_n"))
-    return _offsets(counts, keys)
-
-
 def number_in_order(df: DataFrame, key: str | Sequence[str], order: Sequence[str], bucket: Column,
-                    distinct_on: str | None = None, counts: DataFrame | None = None,
-                    ordinal: str = "k", total: str | None = "_total") -> DataFrame:
+                    distinct_on: str | None = None, ordinal: str = "k", total: str | None = "_total") -> DataFrame:
     """Add ``ordinal``: the 1-based position of each row within its key in ``order``.
 
     ``bucket`` must never decrease along ``order`` (a time bucket of the first
     order column). With ``distinct_on``, rows repeating that column's value are
     whole copies of one tick: they are counted once and only one copy is kept.
-    ``counts`` may pass a precomputed (and possibly filtered) ``bucket_counts``
-    table; rows of buckets missing from it are dropped.
     """
     keys = _key_cols(key)
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    if counts is None:
-        # Rank inside each (key, bucket) first; the bucket sizes then come from the
-        # ranks on data already partitioned by (key, bucket), and only the small
-        # table of bucket offsets travels back to the rows.
-        ranked = _rank_in_bucket(df.withColumn("_bucket", bucket), in_bucket, distinct_on)
-        sizes = ranked.groupBy(*keys, "_bucket").agg(F.max("_r").cast("bigint").alias("_n"))
-        offsets = _offsets(sizes, keys).select(*keys, "_bucket", "_start", "_total")
-        numbered = ranked.join(offsets, [*keys, "_bucket"], "inner")
-    else:
-        # Join first: a restricted count table then limits which rows get sorted.
-        offsets = counts.select(*keys, "_bucket", "_start", "_total")
-        staged = df.withColumn("_bucket", bucket).join(offsets, [*keys, "_bucket"], "inner")
-        numbered = _rank_in_bucket(staged, in_bucket, distinct_on)
+    # Rank inside each (key, bucket) first; the bucket sizes then come from the
+    # ranks on data already partitioned by (key, bucket), and only the small
+    # table of bucket offsets travels back to the rows.
+    ranked = _rank_in_bucket(df.withColumn("_bucket", bucket), in_bucket, distinct_on)
+    sizes = ranked.groupBy(*keys, "_bucket").agg(F.max("_r").cast("bigint").alias("_n"))
+    offsets = _offsets(sizes, keys).select(*keys, "_bucket", "_start", "_total")
+    numbered = ranked.join(offsets, [*keys, "_bucket"], "inner")
     numbered = (numbered.withColumn(ordinal, (F.col("_start") + F.col("_r")).cast("bigint"))
                 .drop("_r", "_start", "_bucket"))
     if not total:
@@ -145,6 +121,29 @@ def _offsets(sizes: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def latest_in_order(df: DataFrame, key: str, order: Sequence[str], limit: int, distinct_on: str | None = None,
+                    total: bool = True) -> DataFrame:
+    """The last ``limit`` rows of each key in ``order``, numbered by ``k`` as ``number_in_order`` does.
+
+    Each task drops all but its own last rows before the shuffle, so a key's history is neither moved
+    nor sorted. ``k`` comes from the key's count, returned as ``_total``; without ``total``, it starts
+    from 1 at the first row that is returned. With ``distinct_on``, copies of a row count once.
+    """
+    latest_first = Window.partitionBy(key).orderBy(*(F.col(c).desc() for c in order))
+    rank = F.dense_rank() if distinct_on else F.row_number()
+    last = df.withColumn("_r", rank.over(latest_first)).where(F.col("_r") <= F.lit(limit))
+    if distinct_on:
+        last = last.dropDuplicates([key, distinct_on])
+    if total:
+        count = F.count_distinct(distinct_on) if distinct_on else F.count(F.lit(1))
+        totals = df.groupBy(key).agg(count.cast("bigint").alias("_total"))
+        last = last.join(totals, key)
+    else:
+        last = last.withColumn("_total", F.max("_r").over(Window.partitionBy(key)))
+    numbered = last.withColumn("k", (F.col("_total") - F.col("_r") + F.lit(1)).cast("bigint")).drop("_r")
+    return numbered if total else numbered.drop("_total")
+
+
 def chunk_by_ordinal(df: DataFrame, halo: int, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                      ordinal: str = "k") -> DataFrame:
     """Assign rows to chunks of ``chunk_rows`` ordinals and copy the last ``halo``

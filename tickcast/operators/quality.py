@@ -97,10 +97,12 @@ def complete_report(report: DataFrame, groups: DataFrame, rules: Sequence[Rule]
 def enforce(report: DataFrame) -> DataFrame:
     """Raise ``QualityGateError`` if any rule of the report failed; return the report otherwise.
 
-    Only the failing rules (a handful of rows) are brought to the driver.
+    Only the failing rules are brought to the driver: at most one row per rule and group.
     """
-    failing = report.where(~F.col("passed")).limit(100).collect()
+    failing = report.where(~F.col("passed")).collect()
+    groups = [c for c in report.columns if c not in ("rule", "column_name", "failures", "passed")]
     if failing:
-        detail = ", ".join(f"{r['rule']}({r['column_name']})={r['failures']}" for r in failing)
+        detail = ", ".join(" ".join([*(str(r[g]) for g in groups), f"{r['rule']}({r['column_name']})={r['failures']}"])
+                           for r in failing)
         raise QualityGateError(f"quality gate failed: {detail}")
     return report

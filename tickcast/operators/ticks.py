@@ -9,7 +9,6 @@ from tickcast.functions.ticks import is_valid_tick
 from tickcast.operators.ordering import (
     DEFAULT_BUCKET,
     MAX_BUCKET_ROWS,
-    bucket_counts,
     number_in_order,
     with_adaptive_bucket,
 )
@@ -28,26 +27,18 @@ def invalid_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where(~is_valid_tick())
 
 
-def bucketed_valid_ticks(ticks: DataFrame, bucket_unit: str = DEFAULT_BUCKET,
-                         max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
-    """Valid ticks with their time bucket ``_tb`` (see ``with_adaptive_bucket``)."""
-    return with_adaptive_bucket(valid_ticks(ticks), "symbol", "timestamp", bucket_unit, max_rows=max_bucket_rows)
-
-
-def ordered_ticks(ticks: DataFrame, bucket_unit: str = DEFAULT_BUCKET, counts: DataFrame | None = None,
-                  ordinal: str = "k", max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
-    """Valid ticks, one per ``seq``, with their 1-based ordinal ``k`` per symbol in
+def number_ticks(valid: DataFrame, bucket_unit: str = DEFAULT_BUCKET, ordinal: str = "k",
+                 max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+    """Usable ticks, one per ``seq``, with their 1-based ordinal ``k`` per symbol in
     (timestamp, seq) order and the symbol's tick count ``_total``."""
-    bucketed = bucketed_valid_ticks(ticks, bucket_unit, max_bucket_rows)
-    return number_in_order(bucketed, "symbol", TICK_ORDER, F.col("_tb"), distinct_on="seq", counts=counts,
-                           ordinal=ordinal).drop("_tb")
+    bucketed = with_adaptive_bucket(valid, "symbol", "timestamp", bucket_unit, max_rows=max_bucket_rows)
+    return number_in_order(bucketed, "symbol", TICK_ORDER, F.col("_tb"), distinct_on="seq", ordinal=ordinal).drop("_tb")
 
 
-def valid_tick_counts(ticks: DataFrame, bucket_unit: str = DEFAULT_BUCKET,
-                      max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
-    """``bucket_counts`` of the valid ticks, each ``seq`` counted once."""
-    bucketed = bucketed_valid_ticks(ticks, bucket_unit, max_bucket_rows)
-    return bucket_counts(bucketed, "symbol", F.col("_tb"), distinct_on="seq")
+def ordered_ticks(ticks: DataFrame, bucket_unit: str = DEFAULT_BUCKET, ordinal: str = "k",
+                  max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+    """``number_ticks`` of the valid ones among ``ticks``."""
+    return number_ticks(valid_ticks(ticks), bucket_unit, ordinal, max_bucket_rows)
 
 
 def tick_ohlcv(ticks: DataFrame, price: Column | str = "price") -> DataFrame:

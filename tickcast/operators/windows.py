@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickcast.functions.numeric import round_volatility
-from tickcast.operators.ordering import DEFAULT_CHUNK_ROWS, chunk_by_ordinal
+from tickcast.operators.ordering import DEFAULT_CHUNK_ROWS, chunk_by_ordinal, latest_in_order
 
 WINDOW_SIZE = 100
 FEATURES = ("log_return", "realized_volatility", "prices", "vols")
@@ -85,3 +85,12 @@ def trailing_windows(numbered: DataFrame, key: str | Sequence[str] = "symbol",
     if need_vol and "realized_volatility" not in features:
         drop.append("realized_volatility")
     return out.where(~F.col("_halo")).drop(*drop)
+
+
+def latest_histories(ticks: DataFrame, order: Sequence[str], distinct_on: str | None = None, keep: Sequence[str] = (),
+                     size: int = WINDOW_SIZE) -> DataFrame:
+    """Each symbol's windows at its last tick: symbol, ``ticks`` (their count), ``prices`` and ``vols``,
+    and the columns ``keep`` of that tick. Ready to be the initial state of a stream."""
+    last = latest_in_order(ticks, "symbol", order, 2 * size - 1, distinct_on)
+    return (trailing_windows(last, features=["prices", "vols"], size=size).where(F.col("k") == F.col("_total"))
+            .select("symbol", F.col("_total").alias("ticks"), *keep, "prices", "vols"))

@@ -8,13 +8,17 @@ not null.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickcast.operators import extracts as ex
 from tickcast.operators import quality as qc
 from tickcast.operators.ticks import filter_symbols, subscribed_symbols
-from tickcast.sources.sinks import refresh_table
+from tickcast.schemas import ENRICHED_COLUMNS
+from tickcast.session import run_folder
+from tickcast.sources.sinks import enriched_rows, enriched_table, read_enriched, refresh_table
 from tickcast.sources.tables import read_table
 
 EXTRACT_SYMBOL = "ORBX:KTHUSD"
@@ -90,36 +94,54 @@ def forecast_sum_violations(spark: SparkSession, root: str) -> DataFrame:
     return ex.forecast_sum_violations(_enriched(spark, root))
 
 
+def repair_enriched_table(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched table without the copies of rows that replayed micro-batches left, published as a new table."""
+    path = run_folder(spark, "repaired")
+    enriched_table(spark, path).replace(enriched_rows(ex.without_copies(_enriched(spark, root))))
+    return read_enriched(spark, path)
+
+
+def run_repair(spark: SparkSession, enriched_path: str) -> None:
+    """Drop the copies of rows from the enriched table in place; rows that arrive meanwhile stay."""
+    enriched_table(spark, enriched_path).rewrite(lambda rows: enriched_rows(ex.without_copies(rows.select(*ENRICHED_COLUMNS))))
+
+
+def _refresh_checked(extract: DataFrame, target: str, report_of: Callable[[DataFrame], DataFrame], enforce: bool) -> DataFrame:
+    """Write an extract, check it, and only then show it to readers. Returns the report of the checks."""
+    reports = []
+
+    def check(written: DataFrame) -> None:
+        reports.append(report_of(written).cache())
+        if enforce:
+            qc.enforce(reports[0])
+
+    refresh_table(extract, target, check)
+    return reports[0]
+
+
 def run_extract_refresh(spark: SparkSession, enriched: DataFrame, target: str,
                         symbol: str = EXTRACT_SYMBOL, enforce: bool = True) -> DataFrame:
-    """The scheduled job: rebuild the extract in full, then run its four checks.
+    """The scheduled job: rebuild the extract in full and run its four checks on it.
 
-    The previous extract survives a failed build (see ``refresh_table``). The gate
-    report is returned; with ``enforce`` a failing rule raises ``QualityGateError``
-    after the rebuild, failing the run. Schedule it hourly with one active run and
-    no catch-up; the job itself keeps no state between runs.
+    The previous extract stays in place if the build fails, and with ``enforce`` also if a check
+    does, which raises ``QualityGateError``. Read the extract with ``sources.sinks.read_refreshed``.
+    Schedule it hourly with one active run and no catch-up; the job keeps no state between runs.
     """
-    refresh_table(ex.price_extract(enriched, symbol), target)
-    written = spark.read.parquet(target) if ("/" in target or ":" in target) else spark.table(target)
-    report = qc.complete_report(qc.gate_report(written), written).select("rule", "column_name", "failures", "passed")
-    report = report.cache()
-    if enforce:
-        qc.enforce(report)
-    return report
+    report = lambda written: qc.complete_report(qc.gate_report(written), written).select(
+        "rule", "column_name", "failures", "passed")
+    return _refresh_checked(ex.price_extract(enriched, symbol), target, report, enforce)
 
 
 def run_all_extracts_refresh(spark: SparkSession, enriched: DataFrame, instruments: DataFrame,
                              target: str, enforce: bool = True) -> DataFrame:
-    """Rebuild every subscribed pair's extract (one table partitioned by symbol) and check each."""
-    refresh_table(subscribed_extracts(enriched, instruments), target)
-    written = spark.read.parquet(target) if ("/" in target or ":" in target) else spark.table(target)
-    report = qc.complete_report(qc.gate_report(written, group=["symbol"]), subscribed_symbols(instruments),
-                                group=["symbol"]).select("symbol", "rule", "column_name", "failures", "passed")
-    report = report.cache()
-    if enforce:
-        qc.enforce(report)
-    return report
+    """Rebuild every subscribed pair's extract, as one table, and check each; see ``run_extract_refresh``."""
+    report = lambda written: qc.complete_report(
+        qc.gate_report(written, group=["symbol"]), subscribed_symbols(instruments), group=["symbol"]).select(
+        "symbol", "rule", "column_name", "failures", "passed")
+    return _refresh_checked(subscribed_extracts(enriched, instruments), target, report, enforce)
+
 
+REPAIR_ENRICHED_TABLE_SQL = "SELECT DISTINCT * FROM enriched_ticks"
 
 # Reference SQL (DuckDB) for the extract jobs.
 PRICE_EXTRACT_SQL = """

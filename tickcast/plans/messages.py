@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tickcast.operators import messages as msg
 from tickcast.operators.lateness import late_rows
-from tickcast.operators.ordering import DEFAULT_BUCKET, number_in_order, with_adaptive_bucket
-from tickcast.operators.windows import trailing_windows
+from tickcast.operators.ordering import DEFAULT_BUCKET, with_adaptive_bucket
+from tickcast.operators.windows import latest_histories
 from tickcast.session import checkpoint_root
+from tickcast.sources.sinks import refresh_table
 from tickcast.sources.tables import read_table
 
 # Order of a symbol's messages as the stream sees them: record time, then position.
@@ -51,28 +52,20 @@ def late_message_report(spark: SparkSession, root: str, bucket_unit: str = DEFAU
     return late.select("partition", "offset", "symbol", "timestamp", "lateness_ms")
 
 
-def ordered_messages(messages: DataFrame, bucket_unit: str = DEFAULT_BUCKET) -> DataFrame:
-    """Valid messages with their 1-based ordinal ``k`` per symbol in arrival order
-    and the symbol's count ``_total``. Repeated messages are separate ticks."""
-    ticks = with_adaptive_bucket(decoded_once(messages), "symbol", "record_timestamp", bucket_unit)
-    return number_in_order(ticks, "symbol", ARRIVAL_ORDER, F.col("_tb")).drop("_tb")
-
-
 def rebuild_stream_state(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's streaming history rebuilt from the whole topic: tick count and
     the last 100 prices and volatilities, oldest first."""
-    numbered = ordered_messages(_messages(spark, root))
-    tail = numbered.where(F.col("k") > F.col("_total") - F.lit(199))
-    out = trailing_windows(tail, features=["prices", "vols"])
-    return out.where(F.col("k") == F.col("_total")).select(
-        "symbol", F.col("_total").alias("ticks"), "prices", "vols")
+    return message_state(_messages(spark, root))
 
 
-def run_rebuild_state(spark: SparkSession, root: str, state_path: str) -> None:
-    """Write every symbol's history rebuilt from the whole topic, so a stream started
-    at the topic's end can continue it (``streaming.jobs.read_state_stream``)."""
-    from tickcast.sources.sinks import refresh_table
+def message_state(messages: DataFrame) -> DataFrame:
+    """Each symbol's history after ``messages``, as a stream over them would hold it."""
+    return latest_histories(decoded_once(messages), ARRIVAL_ORDER)
 
+
+def run_rebuild_state(spark: SparkSession, root: str, state_path: str) -> None:
+    """Write every symbol's history rebuilt from the whole topic, so that a stream started
+    at the topic's end can continue it (``initial`` of ``streaming.jobs.message_history``)."""
     refresh_table(rebuild_stream_state(spark, root), state_path)
 
 

@@ -11,10 +11,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickcast.operators import ticks as tk
+from tickcast.operators.enrich import enrich_numbered
 from tickcast.operators.messages import rejected_messages
-from tickcast.plans.messages import DECODE_TICK_MESSAGES_SQL, DECODED_MESSAGES_SQL
+from tickcast.operators.windows import latest_histories
+from tickcast.plans.messages import DECODE_TICK_MESSAGES_SQL, DECODED_MESSAGES_SQL, message_state
 from tickcast.session import run_folder
+from tickcast.sources.sinks import enriched_rows, enriched_table, read_enriched, read_refreshed, refresh_table
 from tickcast.sources.tables import read_table, read_table_stream
 from tickcast.streaming import jobs
 
@@ -59,7 +64,7 @@ def enrich_tick_stream(spark: SparkSession, root: str) -> DataFrame:
                                os.path.join(work, "checkpoint_quarantine")),
     ]
     jobs.await_all(queries)
-    return jobs.read_enriched_output(spark, out)
+    return read_enriched(spark, out)
 
 
 def frames_to_ticks_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +86,44 @@ def feed_to_enriched_stream(spark: SparkSession, root: str) -> DataFrame:
     out = os.path.join(work, "enriched")
     jobs.await_all(jobs.feed_enrich_streams(frames, instruments, out, os.path.join(work, "quarantine"),
                                             os.path.join(work, "checkpoints")))
-    return jobs.read_enriched_output(spark, out)
+    return read_enriched(spark, out)
+
+
+def backfill_then_stream(spark: SparkSession, root: str, cutover: str = "2026-03-06 00:00:00+00:00") -> DataFrame:
+    """Fill one enriched table from both sides: ticks traded before ``cutover`` from the tick table, later
+    ones from the live topic, whose windows continue each pair's history."""
+    work = run_folder(spark, "backfill_then_stream")
+    out, state = os.path.join(work, "enriched"), os.path.join(work, "state")
+    ticks = read_table(spark, root, "trade_ticks")
+    past = ticks.where(F.col("timestamp") < F.lit(cutover).cast("timestamp"))
+    enriched_table(spark, out).replace(enriched_rows(enrich_numbered(tk.ordered_ticks(past))))
+    refresh_table(tk.invalid_ticks(ticks), os.path.join(work, "quarantine_ticks"))
+    refresh_table(latest_histories(tk.valid_ticks(past), tk.TICK_ORDER, "seq"), state)
+    messages = read_table_stream(spark, root, "tick_messages")
+    history = jobs.message_history(messages, initial=read_refreshed(spark, state),
+                                   where=F.col("timestamp") >= F.lit(cutover).cast("timestamp"))
+    jobs.await_all([
+        jobs.enrich_stream(history, out, os.path.join(work, "checkpoint")),
+        jobs.quarantine_stream(rejected_messages(messages), os.path.join(work, "quarantine"),
+                               os.path.join(work, "checkpoint_quarantine")),
+    ])
+    return read_enriched(spark, out)
+
+
+def stream_enrich_from_state(spark: SparkSession, root: str, lost_at: str = "2026-03-06 00:00:00+00:00") -> DataFrame:
+    """Resume the enrichment without its checkpoint: the messages recorded before ``lost_at`` are reduced to a
+    state table, and a new stream continues from that table with the first message after them."""
+    work = run_folder(spark, "stream_enrich_from_state")
+    out, state = os.path.join(work, "enriched"), os.path.join(work, "state")
+    recorded_later = F.col("timestamp") >= F.lit(lost_at).cast("timestamp")
+    topic = read_table(spark, root, "tick_messages")
+    refresh_table(message_state(topic.where(~recorded_later)), state)
+    starts = {row["partition"]: row["first"] for row in (
+        topic.where(recorded_later).groupBy("partition").agg(F.min("offset").alias("first")).collect())}
+    messages = jobs.from_offsets(read_table_stream(spark, root, "tick_messages"), starts).where(recorded_later)
+    history = jobs.message_history(messages, initial=read_refreshed(spark, state))
+    jobs.await_all([jobs.enrich_stream(history, out, os.path.join(work, "checkpoint"))])
+    return read_enriched(spark, out)
 
 
 # Reference SQL (DuckDB): the final result of each stream over the whole table.
@@ -113,3 +155,22 @@ SELECT "partition", "offset", symbol, realized_volatility FROM ({MESSAGE_HISTORY
 STREAM_PRICE_HISTORY_SQL = f"""
 SELECT "partition", "offset", symbol, prices, vols FROM ({MESSAGE_HISTORY_SQL}) h
 """
+
+# The ticks and volatilities of ``backfill_then_stream``; forecasts have no SQL.
+BACKFILL_THEN_STREAM_TICKS_SQL = f"""
+WITH past AS (
+  SELECT DISTINCT ON (seq) symbol, price, volume, "timestamp", 0 AS live, "timestamp" AS arrived, 0 AS part, seq AS pos FROM trade_ticks
+  WHERE symbol IS NOT NULL AND price IS NOT NULL AND volume IS NOT NULL AND isfinite(price) AND price > 0 AND isfinite(volume)
+    AND "timestamp" < TIMESTAMPTZ '2026-03-06 00:00:00+00'
+), live AS (
+  SELECT symbol, price, volume, trade_time AS "timestamp", 1 AS live, record_timestamp AS arrived, "partition" AS part, "offset" AS pos
+  FROM ({DECODED_MESSAGES_SQL}) d WHERE ok AND trade_time >= TIMESTAMP '2026-03-06 00:00:00'
+), r AS (
+  SELECT *, ln(price) - lag(ln(price)) OVER (PARTITION BY symbol ORDER BY live, arrived, part, pos) AS lr
+  FROM (SELECT * FROM past UNION ALL SELECT * FROM live)
+)
+SELECT symbol, price AS close, volume, "timestamp",
+       round_even(coalesce(stddev_pop(lr) OVER (PARTITION BY symbol ORDER BY live, arrived, part, pos
+                                                ROWS BETWEEN 98 PRECEDING AND CURRENT ROW), 0.0), 6) AS realized_volatility
+FROM r
+"""

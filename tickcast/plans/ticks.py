@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tickcast.functions.numeric import is_finite, is_positive_price
 from tickcast.operators import ticks as tk
-from tickcast.operators.ordering import DEFAULT_BUCKET
-from tickcast.operators.windows import trailing_windows
+from tickcast.operators.ordering import latest_in_order
+from tickcast.operators.windows import latest_histories, trailing_windows
 from tickcast.sources.tables import read_table
 
 HOT_SYMBOL = "ORBX:KTHUSD"
@@ -85,26 +85,19 @@ def day_bounds(day: str | dt.date) -> tuple[dt.datetime, dt.datetime]:
     return start, start + dt.timedelta(days=1)
 
 
-def ticks_for_day(ticks: DataFrame, day: str | dt.date, history: int,
-                  bucket_unit: str = DEFAULT_BUCKET) -> DataFrame:
-    """Valid ticks of one UTC day plus the ``history`` ticks before each symbol's
-    first tick of the day, numbered by their ordinal over all days.
+def ticks_for_day(ticks: DataFrame, day: str | dt.date, history: int) -> DataFrame:
+    """Valid ticks of one UTC day plus the ``history`` ticks before it of each symbol, numbered in order.
 
-    Only the small bucket-count table covers earlier days in full; the tick rows
-    that get sorted are the day's buckets and the few buckets before them that
-    hold the needed history. Adds ``_on_day``.
+    Of earlier days only each symbol's last ticks are shuffled. Ordinals start at the first tick
+    returned, which gives the same windows. Adds ``_on_day``.
     """
     start, end = day_bounds(day)
-    before_end = ticks.where(F.col("timestamp") < F.lit(end))
-    counts = tk.valid_tick_counts(before_end, bucket_unit)
-    on_day = (F.col("_bucket") >= F.lit(start))
-    first_k = (counts.where(on_day).groupBy("symbol")
-               .agg(F.min(F.col("_start") + F.lit(1)).alias("_first_k")))
-    needed = (counts.join(first_k, "symbol", "inner")
-              .where(F.col("_start") + F.col("_n") >= F.col("_first_k") - F.lit(history)))
-    numbered = tk.ordered_ticks(before_end, bucket_unit, counts=needed.drop("_first_k"))
-    numbered = numbered.join(first_k, "symbol", "inner").where(F.col("k") >= F.col("_first_k") - F.lit(history))
-    return numbered.withColumn("_on_day", F.col("timestamp") >= F.lit(start)).drop("_first_k")
+    valid = tk.valid_ticks(ticks)
+    before = latest_in_order(valid.where(F.col("timestamp") < F.lit(start)), "symbol", tk.TICK_ORDER, history, "seq",
+                             total=False).drop("k")
+    on_day = valid.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
+    numbered = tk.number_ticks(before.unionByName(on_day))
+    return numbered.withColumn("_on_day", F.col("timestamp") >= F.lit(start))
 
 
 def day_realized_volatility(spark: SparkSession, root: str, day: str = "2026-03-05") -> DataFrame:
@@ -115,17 +108,9 @@ def day_realized_volatility(spark: SparkSession, root: str, day: str = "2026-03-
 
 
 def latest_symbol_state(spark: SparkSession, root: str) -> DataFrame:
-    """Each symbol's final price and volatility windows after the whole tick table.
-
-    Only each symbol's last 199 ticks are windowed: the ordinal and the symbol's
-    total are known from the count table before any window runs.
-    """
-    numbered = tk.ordered_ticks(_ticks(spark, root))
-    tail = numbered.where(F.col("k") > F.col("_total") - F.lit(199))
-    out = trailing_windows(tail, features=["prices", "vols"])
-    return (out.where(F.col("k") == F.col("_total"))
-            .select("symbol", F.col("_total").alias("ticks"), F.col("seq").alias("last_seq"),
-                    F.col("timestamp").alias("last_timestamp"), "prices", "vols"))
+    """Each symbol's final price and volatility windows after the whole tick table."""
+    last_tick = (F.col("seq").alias("last_seq"), F.col("timestamp").alias("last_timestamp"))
+    return latest_histories(tk.valid_ticks(_ticks(spark, root)), tk.TICK_ORDER, "seq", keep=last_tick)
 
 
 def symbol_tick_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -51,10 +51,3 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
-
-def read_stream_output(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """What a stream wrote to ``path``, with the columns of table ``name``; empty if it has not written yet."""
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath):
-        return spark.read.parquet(path).select(*TABLE_SCHEMAS[name].fieldNames())
-    return spark.createDataFrame([], TABLE_SCHEMAS[name])

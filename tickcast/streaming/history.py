@@ -19,18 +19,21 @@ hottest pair too; the per-tick model fits that follow are spread over all tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Generator, Iterator, Sequence
 from decimal import ROUND_HALF_EVEN, Decimal
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tickcast.schemas import HISTORY_STATE
 
 WINDOW_SIZE = 100
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SLICE_TICKS = 1000  # ticks whose windows are held and emitted at once
 _QUANTUM = Decimal("0.000001")
 
@@ -93,87 +96,85 @@ HISTORY_OUTPUT_FIELDS = [
 ]
 
 
-SEED_COLUMNS = ("_seed_ticks", "_seed_prices", "_seed_vols")
+History = tuple[int, list[float], list[float]]  # ticks so far, last prices, last volatilities
 
 
-def make_history_function(order: Sequence[str], passthrough: Sequence[str], size: int = WINDOW_SIZE,
-                          seeded: bool = False):
-    """State function for ``applyInPandasWithState``: sorts a symbol's rows of the
-    micro-batch by ``order``, rolls the history and emits one row per tick with the
-    ``passthrough`` columns, its ordinal ``k``, volatility and both windows. Windows
-    are built and emitted for ``SLICE_TICKS`` ticks at a time.
+def extend_history(history: History, frames: Iterator[pd.DataFrame], order: Sequence[str], passthrough: Sequence[str],
+                   size: int = WINDOW_SIZE) -> Generator[pd.DataFrame, None, History]:
+    """Sort a symbol's rows of a micro-batch by ``order`` and yield one row per tick: the ``passthrough``
+    columns, its ordinal ``k``, volatility and both windows, ``SLICE_TICKS`` ticks at a time. Returns the
+    extended history."""
+    ticks, prices, vols = int(history[0]), list(history[1]), list(history[2])
+    batch = pd.concat(list(frames), ignore_index=True)
+    batch = batch.sort_values(list(order), kind="stable").reset_index(drop=True)
+    for start in range(0, len(batch), SLICE_TICKS):
+        part = batch.iloc[start:start + SLICE_TICKS]
+        windows, vol_windows, vols_new, prices, vols = roll_history(
+            prices, vols, part["price"].to_numpy(dtype=np.float64), size)
+        out = part[list(passthrough)].copy()
+        out["k"] = np.arange(ticks + 1, ticks + 1 + len(part), dtype=np.int64)
+        out["realized_volatility"] = vols_new
+        out["prices"] = windows
+        out["vols"] = vol_windows
+        ticks += len(part)
+        yield out
+    return ticks, prices, vols
 
-    With ``seeded``, rows carrying ``_seed_*`` values are saved histories (see
-    ``seed_rows``): they start a symbol's state when it has none yet, and a state
-    already in the checkpoint wins over them.
-    """
-    order = list(order)
-    passthrough = list(passthrough)
+
+def make_history_function(order: Sequence[str], passthrough: Sequence[str], size: int = WINDOW_SIZE):
+    """State function for ``applyInPandasWithState`` around ``extend_history``."""
 
     def advance(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(frames), ignore_index=True)
-        seeds = None
-        if seeded:
-            is_seed = batch["_seed_ticks"].notna()
-            seeds = batch[is_seed]
-            batch = batch[~is_seed]
-        if state.exists:
-            ticks, prices, vols = state.get
-            prices, vols = list(prices), list(vols)
-        elif seeds is not None and len(seeds):
-            last = seeds.iloc[-1]
-            ticks = int(last["_seed_ticks"])
-            prices = [float(v) for v in last["_seed_prices"]]
-            vols = [float(v) for v in last["_seed_vols"]]
-        else:
-            ticks, prices, vols = 0, [], []
-        if batch.empty:
-            if seeds is not None and len(seeds) and not state.exists:
-                state.update((int(ticks), prices[-size:], vols[-size:]))
-            return
-        batch = batch.sort_values(order, kind="stable").reset_index(drop=True)
-        for start in range(0, len(batch), SLICE_TICKS):
-            part = batch.iloc[start:start + SLICE_TICKS]
-            windows, vol_windows, vols_new, prices, vols = roll_history(
-                prices, vols, part["price"].to_numpy(dtype=np.float64), size)
-            out = part[passthrough].copy()
-            out["k"] = np.arange(ticks + 1, ticks + 1 + len(part), dtype=np.int64)
-            out["realized_volatility"] = vols_new
-            out["prices"] = windows
-            out["vols"] = vol_windows
-            ticks = int(ticks + len(part))
-            yield out
-        state.update((ticks, prices, vols))
+        history = state.get if state.exists else (0, [], [])
+        state.update((yield from extend_history(history, frames, order, passthrough, size)))
 
     return advance
 
 
-def seed_rows(ticks: DataFrame, seed: DataFrame, key: str = "symbol") -> DataFrame:
-    """Union a tick stream with saved histories (key, ticks, prices, vols) as seed rows."""
-    array = T.ArrayType(T.DoubleType())
-    tick_side = ticks.select(*ticks.columns, F.lit(None).cast("bigint").alias("_seed_ticks"),
-                             F.lit(None).cast(array).alias("_seed_prices"), F.lit(None).cast(array).alias("_seed_vols"))
-    seed_side = seed.select(
-        *[F.col(key) if c == key else F.lit(None).cast(ticks.schema[c].dataType).alias(c) for c in ticks.columns],
-        F.col("ticks").cast("bigint").alias("_seed_ticks"), F.col("prices").alias("_seed_prices"),
-        F.col("vols").alias("_seed_vols"))
-    return tick_side.unionByName(seed_side)
+class HistoryProcessor(StatefulProcessor):
+    """``extend_history`` for streams that continue saved histories (symbol, ticks, prices, vols)."""
+
+    def __init__(self, order: Sequence[str], passthrough: Sequence[str], size: int = WINDOW_SIZE) -> None:
+        self.settings = (list(order), list(passthrough), size)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("history", HISTORY_STATE)
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        saved = initialState.iloc[0]
+        self.state.update((int(saved["ticks"]), [float(p) for p in saved["prices"]], [float(v) for v in saved["vols"]]))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        history = self.state.get() if self.state.exists() else (0, [], [])
+        self.state.update((yield from extend_history(history, rows, *self.settings)))
+
+    def close(self) -> None:
+        pass
 
 
 def stream_history(ticks: DataFrame, order: Sequence[str], passthrough: Sequence[str],
-                   key: str = "symbol", size: int = WINDOW_SIZE, seed: DataFrame | None = None) -> DataFrame:
+                   key: str = "symbol", size: int = WINDOW_SIZE, initial: DataFrame | None = None) -> DataFrame:
     """Carry each symbol's history across micro-batches of a streaming tick frame.
 
     Needs ``price`` and the ``order`` columns; emits the ``passthrough`` columns
     (which must include the key) plus ``k``, ``realized_volatility``, ``prices``
-    and ``vols``. The output is append-only. ``seed`` is an optional stream of
-    saved histories (key, ticks, prices, vols), such as a state table rebuilt from
-    the whole topic, so that a stream started at the topic's end continues them.
+    and ``vols``. The output is append-only.
+
+    ``initial`` is an optional table of saved histories (key, ticks, prices, vols), one row per key,
+    such as one rebuilt from the topic. The stream's first micro-batch starts from it; a restart
+    finds it in the checkpoint. Such a stream keeps its state in RocksDB.
     """
     from tickcast.session import ship_package
 
-    ship_package(ticks.sparkSession)
+    spark = ticks.sparkSession
+    ship_package(spark)
     schema = T.StructType([ticks.schema[c] for c in passthrough] + HISTORY_OUTPUT_FIELDS)
-    func = make_history_function(order, passthrough, size, seeded=seed is not None)
-    source = seed_rows(ticks, seed, key) if seed is not None else ticks
-    return source.groupBy(key).applyInPandasWithState(func, schema, HISTORY_STATE, "append", "NoTimeout")
+    if initial is None:
+        return ticks.groupBy(key).applyInPandasWithState(
+            make_history_function(order, passthrough, size), schema, HISTORY_STATE, "append", "NoTimeout")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Spark starts a Python process beside the driver for this operator, which does not see shipped packages.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return ticks.groupBy(key).transformWithStateInPandas(
+        HistoryProcessor(order, passthrough, size), schema, "append", "none",
+        initialState=initial.select(key, "ticks", "prices", "vols").groupBy(key))

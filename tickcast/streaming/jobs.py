@@ -2,10 +2,10 @@
 and turn landed frames into tick messages.
 
 Every job writes through checkpointed sinks: the file sink records each
-micro-batch in its log, and ``foreachBatch`` writers put a batch's rows in a
-folder named by the batch id and overwrite it on replay, so a restart from the
-checkpoint neither loses nor repeats rows. The JDBC append is at-least-once: a
-batch replayed after a failure can be inserted twice.
+micro-batch in its log, and the enriched table keeps the number of the last batch
+of every stream that appends to it, so a restart from the checkpoint neither loses
+nor repeats rows. The JDBC append is at-least-once: a batch replayed after a
+failure can be inserted twice.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +28,7 @@ from tickcast.operators.ticks import filter_symbols, subscribed_symbols
 from tickcast.operators.windows import fit_tasks
 from tickcast.schemas import ENRICHED_COLUMNS
 from tickcast.sources.jdbc import append_enriched_jdbc
-from tickcast.sources.tables import read_stream_output
+from tickcast.sources.sinks import enriched_rows, enriched_table
 from tickcast.streaming.history import stream_history
 
 MESSAGE_ORDER = ("record_timestamp", "partition", "offset")
@@ -90,55 +90,48 @@ def decode_stream(messages: DataFrame, ticks_path: str, quarantine_path: str, ch
     ]
 
 
-def message_history(messages: DataFrame, seed: DataFrame | None = None) -> DataFrame:
+def message_history(messages: DataFrame, initial: DataFrame | None = None, where: Column | None = None) -> DataFrame:
     """Usable messages with each symbol's history carried in checkpointed state,
     ordered by record time, partition and offset; repeats are separate ticks.
-    ``seed`` optionally streams saved histories (see ``read_state_stream``)."""
+    ``where`` may choose among the usable messages. ``initial`` is an optional table of saved
+    histories that the stream continues."""
     ticks = msg.valid_messages(messages)
+    ticks = ticks if where is None else ticks.where(where)
     return stream_history(ticks, MESSAGE_ORDER,
                           ["symbol", "partition", "offset", "record_timestamp", "price", "volume", "timestamp"],
-                          seed=seed)
-
-
-def read_state_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Saved per-symbol histories (symbol, ticks, prices, vols) as a stream, to seed
-    ``message_history`` when a job restarts without its checkpoint."""
-    from pyspark.sql import types as T
-
-    schema = T.StructType([
-        T.StructField("symbol", T.StringType()), T.StructField("ticks", T.LongType()),
-        T.StructField("prices", T.ArrayType(T.DoubleType())), T.StructField("vols", T.ArrayType(T.DoubleType())),
-    ])
-    return spark.readStream.schema(schema).parquet(path)
+                          initial=initial)
 
 
 def history_stream(messages: DataFrame, out_path: str, checkpoint: str, trigger: Trigger = Trigger(),
-                   seed: DataFrame | None = None) -> StreamingQuery:
+                   initial: DataFrame | None = None) -> StreamingQuery:
     """Per-tick volatility and both windows, appended to a file sink."""
-    hist = message_history(messages, seed).select("partition", "offset", "symbol", "k", "realized_volatility",
-                                            "prices", "vols")
+    hist = message_history(messages, initial).select(
+        "partition", "offset", "symbol", "k", "realized_volatility", "prices", "vols")
     return _file_sink(hist, out_path, checkpoint, trigger)
 
 
-def enrich_batch_writer(out_path: str, jdbc: JdbcTarget | None = None,
+def enrich_batch_writer(out_path: str, checkpoint: str, jdbc: JdbcTarget | None = None,
                         first_residual: str = "level") -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function: forecast a micro-batch of history rows and append
-    the enriched rows. An empty micro-batch writes nothing."""
+    the enriched rows to the table at ``out_path``. An empty micro-batch writes nothing,
+    and one that the table already holds is not added again."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The query's id lives as long as its checkpoint, and batches are numbered within it.
+        stream = spark.read.json(os.path.join(checkpoint, "metadata")).first()["id"]
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if batch.isEmpty():
                 return
             # The stateful output is partitioned by symbol; spread the fits evenly.
             spread = batch.repartition(fit_tasks(spark))
-            enriched = enrich_windows(spread, first_residual, keep=()).select(*ENRICHED_COLUMNS)
+            enriched = enriched_rows(enrich_windows(spread, first_residual, keep=()))
             if jdbc is not None:
                 enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
-            enriched.write.mode("overwrite").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
+            enriched_table(spark, out_path).append(enriched, stream, batch_id)
             if jdbc is not None:
-                append_enriched_jdbc(enriched, jdbc.url, jdbc.table, jdbc.properties)
+                append_enriched_jdbc(enriched.select(*ENRICHED_COLUMNS), jdbc.url, jdbc.table, jdbc.properties)
                 enriched.unpersist()
         finally:
             batch.unpersist()
@@ -148,10 +141,10 @@ def enrich_batch_writer(out_path: str, jdbc: JdbcTarget | None = None,
 
 def enrich_stream(history: DataFrame, out_path: str, checkpoint: str, trigger: Trigger = Trigger(),
                   jdbc: JdbcTarget | None = None, first_residual: str = "level") -> StreamingQuery:
-    """Forecast every tick of a history stream and append enriched rows, columns in
-    their fixed order, one folder per micro-batch (and to a database table if given)."""
+    """Forecast every tick of a history stream and append the rows to the enriched table
+    at ``out_path``, which batch jobs may write as well (and to a database table if given)."""
     writer = (history.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(enrich_batch_writer(out_path, jdbc, first_residual)))
+              .foreachBatch(enrich_batch_writer(out_path, checkpoint, jdbc, first_residual)))
     return trigger.apply(writer).start()
 
 
@@ -216,7 +209,3 @@ def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> No
         if err is not None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed: {err}")
 
-
-def read_enriched_output(spark: SparkSession, out_path: str) -> DataFrame:
-    """The enriched rows written by ``enrich_stream`` (all micro-batches)."""
-    return read_stream_output(spark, out_path, "enriched_ticks")
