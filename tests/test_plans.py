@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickcast.operators import ticks as tk
 from tickcast.operators.windows import trailing_windows
 from tickcast.plans import forecasts, ticks
+from tickcast.sources.sinks import read_enriched
 from tickcast.sources.tables import read_table
 from tickcast.sources.topic import as_records
 
@@ -58,6 +59,14 @@ def test_topic_records_shape(spark, sf_small):
 def test_single_pair_job_appends(spark, sf_small, scratch):
     path = os.path.join(scratch, "enriched")
     forecasts.run_enrich_symbol(spark, sf_small, path)
-    first = spark.read.parquet(path).count()
+    first = read_enriched(spark, path).count()
     forecasts.run_enrich_symbol(spark, sf_small, path)
-    assert first > 0 and spark.read.parquet(path).count() == 2 * first
+    assert first > 0 and read_enriched(spark, path).count() == 2 * first
+
+
+def test_latest_state_drops_older_ticks_before_the_shuffle(spark, sf_small):
+    from tickcast.plans.messages import rebuild_stream_state
+    from tickcast.plans.ticks import day_realized_volatility, latest_symbol_state
+
+    for job in (latest_symbol_state, rebuild_stream_state, day_realized_volatility):
+        assert "WindowGroupLimit" in _plan(job(spark, sf_small)), job.__name__

@@ -23,6 +23,7 @@ CASES = [
     (ticks.subscribed_ticks, ticks.SUBSCRIBED_TICKS_SQL),
     (ticks.late_tick_report, ticks.LATE_TICK_REPORT_SQL),
     (forecasts.forecast_warmup_fallback, forecasts.FORECAST_WARMUP_FALLBACK_SQL),
+    (forecasts.stale_forecast_report, forecasts.STALE_FORECAST_REPORT_SQL),
     (events.events_tick_volatility, events.EVENTS_TICK_VOLATILITY_SQL),
     (messages.decode_tick_messages, messages.DECODE_TICK_MESSAGES_SQL),
     (messages.rejected_tick_messages, messages.REJECTED_TICK_MESSAGES_SQL),
@@ -40,6 +41,7 @@ CASES = [
     (extracts.extract_null_violations, extracts.EXTRACT_NULL_VIOLATIONS_SQL),
     (extracts.timestamp_unique_violations, extracts.TIMESTAMP_UNIQUE_VIOLATIONS_SQL),
     (extracts.nonpositive_close_violations, extracts.NONPOSITIVE_CLOSE_VIOLATIONS_SQL),
+    (extracts.repair_enriched_table, extracts.REPAIR_ENRICHED_TABLE_SQL),
     (extracts.enriched_replayed_rows, extracts.ENRICHED_REPLAYED_ROWS_SQL),
     (extracts.forecast_sum_violations, extracts.FORECAST_SUM_VIOLATIONS_SQL),
 ]
@@ -47,6 +49,7 @@ CASES = [
 STREAM_CASES = [
     (streams.stream_decode_ticks, streams.STREAM_DECODE_TICKS_SQL),
     (streams.stream_realized_volatility, streams.STREAM_REALIZED_VOLATILITY_SQL),
+    (streams.price_shock_alerts, streams.PRICE_SHOCK_ALERTS_SQL),
     (streams.stream_price_history, streams.STREAM_PRICE_HISTORY_SQL),
 ]
 

@@ -3,8 +3,8 @@ the checkpoint neither loses nor repeats rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-
 import shutil
 
 import numpy as np
@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duck_rows
 from tickcast.plans.streams import STREAM_PRICE_HISTORY_SQL
+from tickcast.sources.landed_topic import publish_batch, read_landed_stream
+from tickcast.sources.published import PublishedTable
 from tickcast.sources.sinks import enriched_table, read_enriched, read_refreshed
 from tickcast.sources.tables import read_table, read_table_stream
 from tickcast.streaming import jobs
 
+T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
 
-def _split_in_arrival_order(src_root: str, dst_root: str, parts: int) -> list[str]:
+def _split_in_arrival_order(src_root: str, dst_root: str, parts: int, by: str = "timestamp") -> list[str]:
     """Write tick_messages as ``parts`` files, in record-time order, under dst_root/tick_messages.parquet/."""
     table = pq.read_table(os.path.join(src_root, "tick_messages.parquet"))
-    table = table.sort_by([("timestamp", "ascending"), ("partition", "ascending"), ("offset", "ascending")])
+    table = table.sort_by([(by, "ascending"), ("partition", "ascending"), ("offset", "ascending")][: 3 if by == "timestamp" else 2])
     folder = os.path.join(dst_root, "tick_messages.parquet")
     os.makedirs(folder, exist_ok=True)
     step = -(-table.num_rows // parts)
@@ -206,3 +210,63 @@ def test_history_and_live_ticks_fill_one_table(spark, sf_small):
     table = backfill_then_stream(spark, sf_small)
     assert_same_rows(table.select(TICKS), sf_small, BACKFILL_THEN_STREAM_TICKS_SQL)
     assert table.where("final_forecast is null or arima_pred is null or xgboost_resid is null").count() == 0
+
+
+def test_a_landed_topic_starts_anywhere_and_restarts_from_its_checkpoint(spark, sf_small, scratch):
+    paths = _split_in_arrival_order(sf_small, scratch, 3, by="offset")
+    topic, out, ck = (os.path.join(scratch, n) for n in ("tick_messages.parquet", "out", "ck"))
+    whole = read_table(spark, sf_small, "tick_messages").where("partition <> 1 or offset >= 20").select("partition", "offset", "value")
+    for batch in (paths[:1], paths[1:], []):
+        for p in batch:
+            _land(p)
+        messages = read_landed_stream(spark, topic, {1: 20})
+        jobs.await_all([jobs.quarantine_stream(messages.select("partition", "offset", "value"), out, ck)])
+    got = spark.read.parquet(out)
+    assert got.exceptAll(whole).count() == 0 == whole.exceptAll(got).count() and got.count() > 0
+
+
+def test_published_records_have_one_offset_each(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    rows = [(f"k{i % 5}", f"v{i}", T0 + dt.timedelta(seconds=i), i) for i in range(60)]
+    batches = [spark.createDataFrame(part, "key string, value string, record_timestamp timestamp, n long") for part in (rows[:25], rows[25:])]
+    for number in (0, 0, 1, 1, 0):
+        publish_batch(batches[number], topic, order=["record_timestamp", "n"], stream="s", batch=number)
+    records = PublishedTable(spark, topic).read().orderBy("partition", "offset").collect()
+    assert sorted(r["n"] for r in records) == list(range(60))
+    for partition in range(3):
+        held = [r for r in records if r["partition"] == partition]
+        assert [r["offset"] for r in held] == list(range(len(held))) and [r["n"] for r in held] == sorted(r["n"] for r in held)
+    assert len({(r["key"], r["partition"]) for r in records}) == 5
+
+
+def test_a_rekeyed_topic_holds_each_usable_message_once(spark, sf_small, scratch):
+    from tickcast.operators.messages import duplicate_messages, usable_records
+
+    paths = _split_in_arrival_order(sf_small, scratch, 2)
+    topic, ck = os.path.join(scratch, "by_symbol"), os.path.join(scratch, "ck")
+    for path in (*paths, None):
+        if path:
+            _land(path)
+        messages = read_table_stream(spark, scratch, "tick_messages")
+        jobs.await_all([jobs.rekey_stream(messages, topic, ck, "ticks_by_symbol")])
+    source = read_table(spark, sf_small, "tick_messages")
+    resent = duplicate_messages(source).toDF("source_partition", "source_offset", "first_offset")
+    expected = usable_records(source).join(resent, ["source_partition", "source_offset"], "left_anti")
+    got = PublishedTable(spark, topic).read()
+    fields = ["source_partition", "source_offset", "key", "value"]
+    wanted = expected.withColumn("key", F.col("key").cast("binary")).select(fields)
+    assert got.select(fields).exceptAll(wanted).count() == 0 == wanted.exceptAll(got.select(fields)).count()
+    for rows in got.groupBy("partition").agg(F.count("*").alias("n"), F.min("offset").alias("low"), F.max("offset").alias("high")).collect():
+        assert (rows["low"], rows["high"]) == (0, rows["n"] - 1)
+    assert got.groupBy("key").agg(F.count_distinct("partition").alias("n")).where("n > 1").count() == 0
+
+
+def test_published_feed_gives_the_rows_of_its_trades(spark, odd_root):
+    from tickcast.plans.streams import feed_to_enriched_stream
+
+    frames, instruments = read_table(spark, odd_root, "feed_frames"), read_table(spark, odd_root, "instruments")
+    usable, _ = jobs.frame_ticks(frames, instruments)
+    got = feed_to_enriched_stream(spark, odd_root)
+    fields = ["symbol", "close", "volume", "timestamp"]
+    expected = usable.withColumn("close", F.col("price")).select(fields)
+    assert got.select(fields).exceptAll(expected).count() == 0 == expected.exceptAll(got.select(fields)).count()

@@ -63,6 +63,14 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     return _keep_where(decoded, "_valid", cols)
 
 
+def usable_records(messages: DataFrame) -> DataFrame:
+    """Usable messages as they were sent: ``value``, their symbol as ``key``, the record time as
+    ``record_timestamp`` and their position as ``source_partition`` and ``source_offset``."""
+    cols = [F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+            F.col("timestamp").alias("record_timestamp"), F.col("symbol").alias("key"), F.col("value")]
+    return _keep_where(decode_messages(messages), "_valid", cols)
+
+
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Quarantine: messages that cannot become ticks, with their topic position."""
     decoded = decode_messages(messages).withColumn("_rejected", ~F.col("_valid"))

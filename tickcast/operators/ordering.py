@@ -145,20 +145,21 @@ def latest_in_order(df: DataFrame, key: str, order: Sequence[str], limit: int, d
 
 
 def chunk_by_ordinal(df: DataFrame, halo: int, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                     ordinal: str = "k") -> DataFrame:
+                     ordinal: str = "k", ahead: int = 0) -> DataFrame:
     """Assign rows to chunks of ``chunk_rows`` ordinals and copy the last ``halo``
-    rows of each chunk into the next one.
+    rows of each chunk into the next one, and its first ``ahead`` rows into the one before.
 
     Adds ``_chunk`` and ``_halo`` (true on the copies, which only serve as window
     history and must be dropped after the windows). Window partitions are then
-    (key, ``_chunk``), each holding at most ``chunk_rows + halo`` rows.
+    (key, ``_chunk``), each holding at most ``chunk_rows + halo + ahead`` rows.
     """
-    if chunk_rows <= halo:
+    if chunk_rows <= max(halo, ahead):
         raise ValueError("chunk_rows must exceed the halo")
     pos = F.col(ordinal) - F.lit(1)
     home = F.floor(pos / F.lit(chunk_rows)).cast("bigint")
     spill = (pos % F.lit(chunk_rows)) >= F.lit(chunk_rows - halo)
-    targets = F.when(spill, F.array(home, home + F.lit(1))).otherwise(F.array(home))
+    early = (home > 0) & ((pos % F.lit(chunk_rows)) < F.lit(ahead))
+    targets = F.array_compact(F.array(F.when(early, home - F.lit(1)), home, F.when(spill, home + F.lit(1))))
     return (df.withColumn("_home", home)
             .withColumn("_chunk", F.explode(targets))
             .withColumn("_halo", F.col("_chunk") != F.col("_home"))

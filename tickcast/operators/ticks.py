@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ TICK_ORDER = ("timestamp", "seq")
 TICK_COLUMNS = ("seq", "symbol", "price", "volume", "timestamp")
 
 
-def valid_ticks(ticks: DataFrame) -> DataFrame:
-    """Ticks that can enter a history (see ``is_valid_tick``); copies are still present."""
-    return ticks.where(is_valid_tick()).select(*TICK_COLUMNS)
+def valid_ticks(ticks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Ticks that can enter a history (see ``is_valid_tick``), with the columns ``keep``; copies are still present."""
+    return ticks.where(is_valid_tick()).select(*TICK_COLUMNS, *keep)
 
 
 def invalid_ticks(ticks: DataFrame) -> DataFrame:

@@ -87,6 +87,14 @@ def trailing_windows(numbered: DataFrame, key: str | Sequence[str] = "symbol",
     return out.where(~F.col("_halo")).drop(*drop)
 
 
+def with_next_tick(numbered: DataFrame, columns: Sequence[str], chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Add ``next_<column>`` from each symbol's next tick for numbered ticks; null on its last one."""
+    chunked = chunk_by_ordinal(numbered, halo=0, chunk_rows=chunk_rows, ahead=1)
+    w = Window.partitionBy("symbol", "_chunk").orderBy("k")
+    following = {f"next_{c}": F.lead(c).over(w) for c in columns}
+    return chunked.withColumns(following).where(~F.col("_halo")).drop("_chunk", "_halo")
+
+
 def latest_histories(ticks: DataFrame, order: Sequence[str], distinct_on: str | None = None, keep: Sequence[str] = (),
                      size: int = WINDOW_SIZE) -> DataFrame:
     """Each symbol's windows at its last tick: symbol, ``ticks`` (their count), ``prices`` and ``vols``,

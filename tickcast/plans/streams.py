@@ -18,9 +18,13 @@ from tickcast.operators.enrich import enrich_numbered
 from tickcast.operators.messages import rejected_messages
 from tickcast.operators.windows import latest_histories
 from tickcast.plans.messages import DECODE_TICK_MESSAGES_SQL, DECODED_MESSAGES_SQL, message_state
+from tickcast.schemas import PRICE_SHOCKS
 from tickcast.session import run_folder
+from tickcast.sources.landed_topic import read_landed_stream
+from tickcast.sources.published import PublishedTable
 from tickcast.sources.sinks import enriched_rows, enriched_table, read_enriched, read_refreshed, refresh_table
-from tickcast.sources.tables import read_table, read_table_stream
+from tickcast.sources.tables import read_table, read_table_stream, table_path
+from tickcast.sources.topic import TICK_TOPIC
 from tickcast.streaming import jobs
 
 
@@ -53,10 +57,10 @@ def stream_price_history(spark: SparkSession, root: str) -> DataFrame:
     return _history(spark, root, "stream_price_history").select("partition", "offset", "symbol", "prices", "vols")
 
 
-def enrich_tick_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The main streaming job: decode, carry history, forecast and append enriched rows."""
+def enrich_tick_stream(spark: SparkSession, root: str, starting_offsets: str | dict[int, int] = "earliest") -> DataFrame:
+    """The main streaming job: subscribe to the tick topic, carry history, forecast and append enriched rows."""
     work = run_folder(spark, "enrich_tick_stream")
-    messages = read_table_stream(spark, root, "tick_messages")
+    messages = read_landed_stream(spark, table_path(root, "tick_messages"), starting_offsets)
     out = os.path.join(work, "enriched")
     queries = [
         jobs.enrich_stream(jobs.message_history(messages), out, os.path.join(work, "checkpoint")),
@@ -68,27 +72,53 @@ def enrich_tick_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frames_to_ticks_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Landed frames turned continuously into tick messages of subscribed symbols."""
+    """Landed frames turned continuously into published tick messages of subscribed symbols."""
     work = run_folder(spark, "frames_to_ticks_stream")
     frames = read_table_stream(spark, root, "feed_frames")
     instruments = read_table(spark, root, "instruments")
-    out = os.path.join(work, "messages")
-    jobs.await_all(jobs.frame_messages_stream(frames, instruments, out, os.path.join(work, "quarantine"),
+    topic = os.path.join(work, TICK_TOPIC)
+    jobs.await_all(jobs.frame_messages_stream(frames, instruments, topic, os.path.join(work, "quarantine"),
                                               os.path.join(work, "checkpoints")))
-    return spark.read.parquet(out).select("frame_id", "position", "key", "value")
+    return PublishedTable(spark, topic).read().select(
+        "frame_id", "position", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def feed_to_enriched_stream(spark: SparkSession, root: str) -> DataFrame:
-    """End to end: landed frames in, enriched rows out, as one restartable streaming job."""
+    """End to end: landed frames are published as tick messages, and the topic is consumed and enriched."""
     work = run_folder(spark, "feed_to_enriched_stream")
     frames = read_table_stream(spark, root, "feed_frames")
     instruments = read_table(spark, root, "instruments")
-    out = os.path.join(work, "enriched")
-    jobs.await_all(jobs.feed_enrich_streams(frames, instruments, out, os.path.join(work, "quarantine"),
-                                            os.path.join(work, "checkpoints")))
+    topic, out = os.path.join(work, TICK_TOPIC), os.path.join(work, "enriched")
+    jobs.await_all(jobs.publish_feed_streams(frames, instruments, topic, os.path.join(work, "quarantine"),
+                                             os.path.join(work, "checkpoints")))
+    history = jobs.message_history(read_landed_stream(spark, topic))
+    jobs.await_all([jobs.enrich_stream(history, out, os.path.join(work, "checkpoints", "enrich"))])
     return read_enriched(spark, out)
 
 
+def rekey_tick_topic(spark: SparkSession, root: str, starting_offsets: str | dict[int, int] = "earliest") -> DataFrame:
+    """The tick topic republished, keyed by pair and without the producer's resent messages, so that each
+    pair's ticks share one partition and can be consumed in order."""
+    work = run_folder(spark, "rekey_tick_topic")
+    messages = read_landed_stream(spark, table_path(root, "tick_messages"), starting_offsets)
+    topic = os.path.join(work, "ticks_by_symbol")
+    jobs.await_all([
+        jobs.rekey_stream(messages, topic, os.path.join(work, "checkpoint"), "ticks_by_symbol"),
+        jobs.quarantine_stream(rejected_messages(messages), os.path.join(work, "quarantine"),
+                               os.path.join(work, "checkpoint_quarantine")),
+    ])
+    return PublishedTable(spark, topic).read().select(
+        "source_partition", "source_offset", F.col("key").cast("string").alias("key"), "value", "partition", "offset")
+
+
+def price_shock_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks whose price jumped far beyond the pair's realized volatility, found on the live topic."""
+    work = run_folder(spark, "price_shock_alerts")
+    out = os.path.join(work, "alerts")
+    jobs.await_all([jobs.shock_stream(read_table_stream(spark, root, "tick_messages"), out, os.path.join(work, "checkpoint"))])
+    return spark.read.schema(PRICE_SHOCKS).parquet(out)
+
+
 def backfill_then_stream(spark: SparkSession, root: str, cutover: str = "2026-03-06 00:00:00+00:00") -> DataFrame:
     """Fill one enriched table from both sides: ticks traded before ``cutover`` from the tick table, later
     ones from the live topic, whose windows continue each pair's history."""
@@ -120,7 +150,7 @@ def stream_enrich_from_state(spark: SparkSession, root: str, lost_at: str = "202
     refresh_table(message_state(topic.where(~recorded_later)), state)
     starts = {row["partition"]: row["first"] for row in (
         topic.where(recorded_later).groupBy("partition").agg(F.min("offset").alias("first")).collect())}
-    messages = jobs.from_offsets(read_table_stream(spark, root, "tick_messages"), starts).where(recorded_later)
+    messages = read_landed_stream(spark, table_path(root, "tick_messages"), starts).where(recorded_later)
     history = jobs.message_history(messages, initial=read_refreshed(spark, state))
     jobs.await_all([jobs.enrich_stream(history, out, os.path.join(work, "checkpoint"))])
     return read_enriched(spark, out)
@@ -148,6 +178,14 @@ SELECT "partition", "offset", symbol, vol AS realized_volatility,
 FROM rv
 """
 
+PRICE_SHOCK_ALERTS_SQL = f"""
+WITH v AS (SELECT *, row_number() OVER w AS k, lag(ln(price)) OVER w AS before
+           FROM ({DECODED_MESSAGES_SQL}) d WHERE ok WINDOW w AS (PARTITION BY symbol ORDER BY record_timestamp, "partition", "offset")),
+h AS (SELECT "partition", "offset", vols FROM ({MESSAGE_HISTORY_SQL}) h)
+SELECT "partition", "offset", symbol, trade_time AS "timestamp", price, ln(price) - before AS log_return, vols[-2] AS volatility
+FROM v JOIN h USING ("partition", "offset") WHERE k > 10 AND abs(ln(price) - before) > 5 * vols[-2]
+"""
+
 STREAM_REALIZED_VOLATILITY_SQL = f"""
 SELECT "partition", "offset", symbol, realized_volatility FROM ({MESSAGE_HISTORY_SQL}) h
 """

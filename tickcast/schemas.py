@@ -59,6 +59,17 @@ ENRICHED = T.StructType([
 ])
 ENRICHED_COLUMNS = [f.name for f in ENRICHED.fields]
 
+# Alerts on price jumps: the tick's place in the topic, its log return and the volatility before it.
+PRICE_SHOCKS = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("log_return", T.DoubleType()),
+    T.StructField("volatility", T.DoubleType()),
+])
+
 EVENTS = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("ts", T.TimestampNTZType()),

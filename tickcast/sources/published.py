@@ -79,19 +79,28 @@ class PublishedTable:
 
         self._commit(swap)
 
-    def append(self, rows: DataFrame, stream: str | None = None, batch: int | None = None) -> bool:
-        """Add ``rows``; as ``batch`` of ``stream`` only if that stream has not come that far. Returns whether it did."""
+    def append(self, rows: DataFrame, stream: str | None = None, batch: int | None = None,
+               only_after: int | None = None) -> bool | None:
+        """Add ``rows``; as ``batch`` of ``stream`` only if that stream has not come that far. Returns whether it did.
+
+        Rows that depend on what the table held at snapshot ``only_after`` are not added to a later one;
+        the result is then None.
+        """
         if stream is not None and self.snapshot().batches.get(stream, -1) >= batch:
             return False
-        written = self._write(rows)
+        written, late = self._write(rows), []
 
         def add(now: Snapshot) -> Snapshot | None:
             if stream is not None and now.batches.get(stream, -1) >= batch:
                 return None
+            if only_after is not None and now.number != only_after:
+                late.append(now.number)
+                return None
             batches = now.batches if stream is None else {**now.batches, stream: batch}
             return replace(now, schema=now.schema or rows.schema.json(), folders=(*now.folders, *written), batches=batches)
 
-        return self._commit(add)
+        added = self._commit(add)
+        return None if late else added
 
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The latest snapshot, or the one with ``number``."""
@@ -158,3 +167,8 @@ class PublishedTable:
 
     def _files(self):
         return self._hadoop_path(DATA).getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+def checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the streaming query that owns a checkpoint; batches are numbered within it."""
+    return spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]

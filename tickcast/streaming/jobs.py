@@ -28,10 +28,13 @@ from tickcast.operators.ticks import filter_symbols, subscribed_symbols
 from tickcast.operators.windows import fit_tasks
 from tickcast.schemas import ENRICHED_COLUMNS
 from tickcast.sources.jdbc import append_enriched_jdbc
+from tickcast.sources.landed_topic import RECORDS_PER_TASK, publish_stream
+from tickcast.sources.published import PublishedTable, checkpoint_id
 from tickcast.sources.sinks import enriched_rows, enriched_table
 from tickcast.streaming.history import stream_history
 
 MESSAGE_ORDER = ("record_timestamp", "partition", "offset")
+SHOCK_VOLATILITIES, SHOCK_HISTORY = 5.0, 10
 FRAME_ORDER = ("received_at", "frame_id", "position")
 
 
@@ -57,17 +60,6 @@ class JdbcTarget:
     properties: dict[str, str] = field(default_factory=dict)
 
 
-def from_offsets(messages: DataFrame, starting: dict[int, int] | None) -> DataFrame:
-    """Keep records at or after a starting offset per partition (for topic records
-    landed as files; a Kafka source takes ``startingOffsets`` instead)."""
-    if not starting:
-        return messages
-    cond = F.lit(False)
-    for part, off in starting.items():
-        cond = cond | ((F.col("partition") == F.lit(part)) & (F.col("offset") >= F.lit(off)))
-    return messages.where(cond)
-
-
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
     writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     return trigger.apply(writer.outputMode("append")).start()
@@ -110,6 +102,20 @@ def history_stream(messages: DataFrame, out_path: str, checkpoint: str, trigger:
     return _file_sink(hist, out_path, checkpoint, trigger)
 
 
+def shock_stream(messages: DataFrame, out_path: str, checkpoint: str, threshold: float = SHOCK_VOLATILITIES,
+                 trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Append an alert for every tick whose log return exceeds ``threshold`` times the volatility before it.
+
+    A symbol's first ``SHOCK_HISTORY`` ticks raise none. After a flat window any change of the price does.
+    """
+    before = F.element_at("vols", -2)
+    change = F.log(F.col("price")) - F.log(F.element_at("prices", -2))
+    alerts = message_history(messages).where(F.col("k") > SHOCK_HISTORY).select(
+        "partition", "offset", "symbol", "timestamp", "price", change.alias("log_return"), before.alias("volatility")).where(
+        F.abs("log_return") > F.lit(threshold) * F.col("volatility"))
+    return _file_sink(alerts, out_path, checkpoint, trigger)
+
+
 def enrich_batch_writer(out_path: str, checkpoint: str, jdbc: JdbcTarget | None = None,
                         first_residual: str = "level") -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function: forecast a micro-batch of history rows and append
@@ -118,8 +124,7 @@ def enrich_batch_writer(out_path: str, checkpoint: str, jdbc: JdbcTarget | None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The query's id lives as long as its checkpoint, and batches are numbered within it.
-        stream = spark.read.json(os.path.join(checkpoint, "metadata")).first()["id"]
+        stream = checkpoint_id(spark, checkpoint)
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if batch.isEmpty():
@@ -148,14 +153,15 @@ def enrich_stream(history: DataFrame, out_path: str, checkpoint: str, trigger: T
     return trigger.apply(writer).start()
 
 
-def frame_messages_stream(frames: DataFrame, instruments: DataFrame, out_path: str, quarantine_path: str,
+def frame_messages_stream(frames: DataFrame, instruments: DataFrame, topic_path: str, quarantine_path: str,
                           checkpoint_root: str, trigger: Trigger = Trigger()) -> list[StreamingQuery]:
-    """Continuously turn landed frame lines into tick messages of subscribed symbols;
-    lines that are not JSON objects go to the quarantine."""
+    """Continuously turn landed frame lines into tick messages of subscribed symbols and publish
+    them, keyed by symbol; lines that are not JSON objects go to the quarantine."""
     messages = filter_symbols(fr.explode_trades(frames), subscribed_symbols(instruments))
-    out = fr.trades_to_messages(messages).select("frame_id", "position", "key", "value")
+    out = fr.trades_to_messages(messages).select(*FRAME_ORDER, "key", "value")
+    published = publish_stream(out, topic_path, os.path.join(checkpoint_root, "messages"), order=FRAME_ORDER, recorded="received_at")
     return [
-        _file_sink(out, out_path, os.path.join(checkpoint_root, "messages"), trigger),
+        trigger.apply(published).start(),
         _file_sink(fr.rejected_frames(frames), quarantine_path, os.path.join(checkpoint_root, "quarantine"), trigger),
     ]
 
@@ -180,19 +186,18 @@ def frame_ticks(frames: DataFrame, instruments: DataFrame) -> tuple[DataFrame, D
     return usable, unusable
 
 
-def feed_enrich_streams(frames: DataFrame, instruments: DataFrame, out_path: str, quarantine_root: str,
-                        checkpoint_root: str, trigger: Trigger = Trigger(),
-                        jdbc: JdbcTarget | None = None) -> list[StreamingQuery]:
-    """Frames in, enriched rows out, with each symbol's history in checkpointed state.
+def publish_feed_streams(frames: DataFrame, instruments: DataFrame, topic_path: str, quarantine_root: str,
+                         checkpoint_root: str, trigger: Trigger = Trigger()) -> list[StreamingQuery]:
+    """Continuously publish the usable trades of landed frames as tick messages keyed by symbol.
 
-    Ticks of a symbol are taken in receive order (received_at, frame_id, position).
-    Unreadable lines and unusable trades go to two quarantine sinks.
+    A symbol's messages keep the order in which its trades were received (received_at, frame_id,
+    position). Unreadable lines and unusable trades go to two quarantine sinks.
     """
     usable, unusable = frame_ticks(frames, instruments)
-    hist = stream_history(usable, FRAME_ORDER,
-                          ["symbol", "received_at", "frame_id", "position", "price", "volume", "timestamp"])
+    messages = msg.encode_ticks(usable).select(*FRAME_ORDER, "key", "value")
+    published = publish_stream(messages, topic_path, os.path.join(checkpoint_root, "publish"), order=FRAME_ORDER, recorded="received_at")
     return [
-        enrich_stream(hist, out_path, os.path.join(checkpoint_root, "enrich"), trigger, jdbc),
+        trigger.apply(published).start(),
         _file_sink(fr.rejected_frames(frames), os.path.join(quarantine_root, "frames"),
                    os.path.join(checkpoint_root, "quarantine_frames"), trigger),
         _file_sink(unusable, os.path.join(quarantine_root, "trades"),
@@ -200,6 +205,29 @@ def feed_enrich_streams(frames: DataFrame, instruments: DataFrame, out_path: str
     ]
 
 
+def rekey_stream(messages: DataFrame, topic_path: str, checkpoint: str, topic: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Continuously republish usable messages keyed by symbol, without those that were sent again.
+
+    A message was sent again if its partition held the same bytes before. What was published so far
+    tells that for earlier micro-batches. The new records keep their old position as
+    ``source_partition`` and ``source_offset``.
+    """
+    records = msg.usable_records(messages)
+
+    def first_ones(batch: DataFrame) -> DataFrame:
+        first = batch.groupBy("source_partition", "value").agg(F.min_by(F.struct("source_offset", "record_timestamp", "key"),
+                                                                        "source_offset").alias("first"))
+        fresh = first.select("source_partition", "value", "first.*")
+        table = PublishedTable(batch.sparkSession, topic_path)
+        if table.snapshot().folders:
+            fresh = fresh.join(table.read().select("source_partition", "value"), ["source_partition", "value"], "left_anti")
+        return fresh
+
+    writer = publish_stream(records, topic_path, checkpoint, first_ones, order=("source_offset", "source_partition"), topic=topic,
+                            bucket=F.floor(F.col("source_offset") / F.lit(RECORDS_PER_TASK)))
+    return trigger.apply(writer).start()
+
+
 def await_all(queries: list[StreamingQuery], timeout: float | None = None) -> None:
     """Wait for every query to finish (or fail) and raise the first error."""
     for q in queries:
