@@ -32,8 +32,8 @@ class TokenAutomaton:
 
     def __init__(self, vocabulary: ByteVocabulary) -> None:
         size = len(vocabulary.labels)
-        follows = np.zeros((1024, 1024), dtype=bool)
-        follows[0, 1] = True  # before any merge there is one state, and every byte loops on it
+        follows = np.zeros((1024, 128), dtype=np.uint8)  # one bit for each column
+        follows[0, 0] = 1 << 1  # before any merge there is one state, and every byte loops on it
         state = np.zeros(size, dtype=np.int32)  # where a token's arcs arrive
         entry = np.zeros(size, dtype=np.int32)  # the column of its arcs; column 0 is for tokens without arcs
         single = [i for i, label in enumerate(vocabulary.labels) if len(label) == 1]
@@ -42,12 +42,13 @@ class TokenAutomaton:
         state_users[0] = entry_users[1] = len(single)
         states, entries = 1, 2
         for left, right, merged in vocabulary.merges:
-            if not follows[state[left], entry[right]]:
+            byte, bit = divmod(int(entry[right]), 8)
+            if not follows[state[left], byte] >> bit & 1:
                 continue  # earlier merges never leave this pair side by side
-            grown = tuple(n + n // 2 if used == n else n for n, used in zip(follows.shape, (states, entries)))
-            if grown != follows.shape:
-                larger = np.zeros(grown, dtype=bool)
-                larger[:states, :entries] = follows[:states, :entries]
+            rows, columns = follows.shape
+            if states == rows or entries == 8 * columns:
+                larger = np.zeros((rows + rows // 2 * (states == rows), columns + columns // 2 * (entries == 8 * columns)), dtype=np.uint8)
+                larger[:rows, :columns] = follows
                 follows = larger
             # The new arc arrives where the right part's arcs arrive.
             state[merged] = state[right]
@@ -58,15 +59,15 @@ class TokenAutomaton:
                 state_users[state[left]] -= 1
                 state[left], state_users[states], states = states, 1, states + 1
             if entry_users[entry[right]] > 1:
-                follows[:, entries] = follows[:, entry[right]]
+                follows[:, entries >> 3] |= (follows[:, byte] >> bit & 1) << (entries & 7)
                 entry_users[entry[right]] -= 1
                 entry[right], entry_users[entries], entries = entries, 1, entries + 1
-            follows[state[left], entry[right]] = False
+            follows[state[left], entry[right] >> 3] &= 255 - (1 << int(entry[right]) % 8)
             # The new arc leaves from wherever the left part's arcs leave now.
             entry[merged] = entry[left]
             entry_users[entry[left]] += 1
-        packed = np.packbits(follows[:states, :entries], axis=1, bitorder="little")
-        self.stride, self.follows = packed.shape[1], packed.tobytes()
+        self.stride = -(-entries // 8)
+        self.follows = follows[:states, : self.stride].tobytes()
         self.state, self.entry = state.tolist(), entry.tolist()
         self.ids = {label: i for i, label in enumerate(vocabulary.labels)
                     if entry[i] and i not in vocabulary.specials.values()}
