@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickcast.llm.tables import read_corpus_table, text_slices
+from tickcast.llm.tables import read_corpus_table, text_slices, training_labels
 from tickcast.llm.word_hashes import IS_SPACE, HashedTexts, hash_texts, per_row
 
 BUCKETS = 1 << 16  # cells of each multinomial: bounds what reaches the driver and the executors
@@ -100,11 +100,11 @@ def apply_quality_rules(documents: DataFrame, trusted: DataFrame, key: str = "do
     pairs; null without words) and ``kept``. A null text has no words and fails. Repeated rows stay.
     Without any trusted document the two multinomials are equal and only the base rules decide.
 
-    The corpus is counted in full. The labels meet the documents in a join on the key, which Spark
-    broadcasts or sorts by their size; only cell counts, bounded by ``BUCKETS``, leave a task.
+    The raw corpus is counted in full, the target on ``TRAINING_ROWS`` trusted keys at most, so that no text
+    is shuffled to find them; only cell counts, bounded by ``BUCKETS``, leave a task. Other columns are dropped.
     """
     documents = documents.select(F.col(key).alias("key"), "text")
-    flags = trusted.select(F.col(key).alias("key")).distinct().withColumn("trusted", F.lit(True))
+    flags = training_labels(trusted.select(F.col(key).alias("key")).distinct(), "key").withColumn("trusted", F.lit(True))
     ratios = documents.sparkSession.sparkContext.broadcast(log_ratios(ngram_counts(documents.join(flags, "key", "left"))))
     fields = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 

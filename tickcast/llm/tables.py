@@ -7,6 +7,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+TRAINING_ROWS = 100_000  # labelled documents that a model is fitted to, at most
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +25,15 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def training_labels(labels: DataFrame, key: str = "doc_id", limit: int = TRAINING_ROWS) -> DataFrame:
+    """At most ``limit`` rows of a table of labels, marked to be broadcast.
+
+    Their number has a bound so that labelled texts are found without moving any text. The rows with
+    the lowest hashes of their keys are taken, which does not depend on their order or on the labels.
+    """
+    return F.broadcast(labels.orderBy(F.xxhash64(key), key).limit(limit))
+
+
 _KEPT: dict[str, object] = {}
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickcast.llm.tables import read_corpus_table, text_slices
+from tickcast.llm.tables import read_corpus_table, text_slices, training_labels
 from tickcast.llm.word_hashes import LOWER_CASE, HashedTexts, hash_texts, scramble
 from tickcast.session import run_folder
 
@@ -203,9 +203,9 @@ def in_held_out_fold(key: Column) -> Column:
 
 
 def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text and label of the labelled documents outside the held-out fold."""
+    """Text and label of labelled documents outside the held-out fold, ``TRAINING_ROWS`` labels at most."""
     known = labels.where(~in_held_out_fold(F.col("doc_id")) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    return documents.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+    return documents.select("doc_id", "text").join(training_labels(known), "doc_id").select("text", "toxic")
 
 
 def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
