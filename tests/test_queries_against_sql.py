@@ -11,6 +11,7 @@ from tickcast.plans import events, extracts, forecasts, frames, messages, stream
 CASES = [
     (ticks.tick_ohlcv, ticks.TICK_OHLCV_SQL),
     (ticks.intraday_bars, ticks.INTRADAY_BARS_SQL),
+    (ticks.symbol_return_correlations, ticks.SYMBOL_RETURN_CORRELATIONS_SQL),
     (ticks.tick_log_returns, ticks.TICK_LOG_RETURNS_SQL),
     (ticks.realized_volatility, ticks.REALIZED_VOLATILITY_SQL),
     (ticks.price_history_arrays, ticks.PRICE_HISTORY_ARRAYS_SQL),

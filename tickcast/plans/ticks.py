@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickcast.functions.numeric import is_finite, is_positive_price
@@ -40,6 +40,44 @@ def intraday_bars(spark: SparkSession, root: str) -> DataFrame:
                  F.max_by("price", place).alias("close"), F.sum("volume").alias("volume")))
 
 
+def symbol_return_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How closely the hourly returns of every two subscribed pairs move together, to judge a portfolio's risk.
+
+    A return needs a trade in its hour and in the hour before. Ticks are first reduced to one closing
+    price per pair and hour, a table that does not grow with trading; only that is joined with itself, on the hour.
+    """
+    hour = F.floor(F.unix_seconds("timestamp") / F.lit(3600)).alias("hour")
+    subscribed = tk.subscribed_symbols(read_table(spark, root, "instruments"))
+    closes = (tk.filter_symbols(tk.valid_ticks(_ticks(spark, root)), subscribed)
+              .groupBy("symbol", hour).agg(F.max_by("price", F.struct("timestamp", "seq")).alias("close")))
+    in_order = Window.partitionBy("symbol").orderBy("hour")
+    change = F.log("close") - F.log(F.lag("close").over(in_order))
+    returns = (closes.withColumn("change", F.when(F.lag("hour").over(in_order) == F.col("hour") - 1, change))
+               .where("change is not null").select("symbol", "hour", "change"))
+    a, b = (returns.toDF(f"symbol_{side}", "hour", side) for side in "ab")
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    return (a.join(b, "hour").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b")
+            .agg(F.count(F.lit(1)).alias("hours"), F.when(varies, F.corr("a", "b")).alias("correlation"))
+            .where("hours >= 2"))
+
+
+SYMBOL_RETURN_CORRELATIONS_SQL = """
+WITH v AS (
+  SELECT DISTINCT ON (seq) seq, symbol, price, "timestamp" FROM trade_ticks
+  WHERE symbol IN (SELECT symbol FROM instruments WHERE subscribed) AND "timestamp" IS NOT NULL AND price IS NOT NULL
+    AND volume IS NOT NULL AND isfinite(price) AND price > 0 AND isfinite(volume)
+), c AS (
+  SELECT DISTINCT ON (symbol, hour) symbol, date_trunc('hour', "timestamp") AS hour, price FROM v ORDER BY symbol, hour, "timestamp" DESC, seq DESC
+), r AS (
+  SELECT n.symbol, n.hour, ln(n.price) - ln(p.price) AS change
+  FROM c n JOIN c p ON p.symbol = n.symbol AND p.hour = n.hour - INTERVAL 1 HOUR
+)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS hours,
+       CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+FROM r a JOIN r b ON a.hour = b.hour AND a.symbol < b.symbol GROUP BY ALL HAVING count(*) >= 2
+"""
+
+
 def tick_log_returns(spark: SparkSession, root: str) -> DataFrame:
     """Log return of each valid tick against the previous tick of its symbol."""
     numbered = tk.ordered_ticks(_ticks(spark, root))
