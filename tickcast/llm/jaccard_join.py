@@ -11,8 +11,8 @@ an exact bound on small parity sketches, and is then verified on the full sets.
 
 Nothing is capped. A set with too few informative segments, because it consists of common shingles,
 is indexed by its rarest shingles as well, of which two similar sets always share one. Groups of any
-size are linked through their neighbours in each index entry. Where an entry still holds several
-groups after that, its sketches are compared across them, block by block, and only pairs within the
+size are linked through their neighbours in each index entry. Where entries still hold several
+groups after that, their sketches are compared across them, block by block, and only pairs within the
 bound become rows.
 """
 
@@ -280,16 +280,32 @@ def find_links(documents: DataFrame, described: DataFrame, pairs: DataFrame, fol
 
 
 def split_entries(candidates: DataFrame, components: DataFrame) -> DataFrame:
-    """The members (key, members, node, component) of large index entries that lie in several components.
+    """The members (key, members, low, node, component) of large index entries that lie in several components.
 
-    Of entries with the same members one is kept.
+    ``low`` is the smallest component of the entry. Of entries with the same members one is kept.
     """
     members = (candidates.where("large").select(F.col("a").alias("key"), F.col("b").alias("node"))
                .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
     split = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"),
                                         F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("same"))
-             .where("low < high").groupBy("same", "members").agg(F.min("key").alias("key")))
-    return members.join(split.select("key", "members"), "key")
+             .where("low < high").groupBy("same", "members").agg(F.min(F.struct("key", "low")).alias("entry")))
+    return members.join(split.select("entry.key", "entry.low", "members"), "key")
+
+
+def sets_to_compare(entries: DataFrame) -> DataFrame:
+    """Groups (whole, key, members, node, component) of sets that are to be compared with each other.
+
+    Near copies meet in many entries. Entries that share a component are therefore compared as one
+    cluster, where each set stands once, unless that takes more rows than comparing them one by one.
+    """
+    clusters = connected_components(entries.select(F.col("low").alias("a"), F.col("component").alias("b"))).toDF("component", "cluster")
+    placed = entries.join(clusters, "component")
+    sizes = (placed.groupBy("cluster", "node").agg(F.sum(F.ceil(F.col("members") / BLOCK)).alias("apart"))
+             .groupBy("cluster").agg(F.count("*").alias("sets"), F.sum("apart").alias("apart")))
+    whole = F.col("sets") * F.ceil(F.col("sets") / BLOCK) <= F.col("apart")
+    return (placed.join(sizes, "cluster")
+            .select(whole.alias("whole"), F.when(whole, F.col("cluster")).otherwise(F.col("key")).alias("key"),
+                    F.when(whole, F.col("sets")).otherwise(F.col("members")).alias("members"), "node", "component").distinct())
 
 
 def sketches_by_width(block: pa.Table) -> dict[int, tuple[np.ndarray, ...]]:
@@ -332,11 +348,13 @@ def close_across(left: pa.Table, right: pa.Table) -> np.ndarray:
 def pairs_across(candidates: DataFrame, components: DataFrame, described: DataFrame, folder: str) -> DataFrame:
     """Distinct pairs (a, b) of sets that share a large index entry but no component, if their sketches are close.
 
-    Entries are cut into blocks, and a task compares two blocks at a time, so its size is bounded.
-    A pair becomes a row in the first entry that it shares only.
+    Groups are cut into blocks, and a task compares two blocks at a time, so its size is bounded.
+    A pair becomes a row in the first group that it shares only.
     """
-    split_entries(candidates, components).write.parquet(folder)
-    entries = candidates.sparkSession.read.parquet(folder)
+    spark = candidates.sparkSession
+    split_entries(candidates, components).write.parquet(f"{folder}/entries")
+    sets_to_compare(spark.read.parquet(f"{folder}/entries")).write.parquet(f"{folder}/groups")
+    entries = spark.read.parquet(f"{folder}/groups")
     keys = entries.groupBy("node").agg(F.collect_set("key").alias("keys"))
     sketches = described.select(F.col("digest").alias("node"), "size", "sketch").dropDuplicates(["node"]).join(keys, "node")
     blocks = F.ceil(F.col("members") / BLOCK)
@@ -345,7 +363,7 @@ def pairs_across(candidates: DataFrame, components: DataFrame, described: DataFr
                         lambda i: F.struct(F.least(i, "block").alias("left"), F.greatest(i, "block").alias("right")))
     placed = (entries.withColumn("block", mine).withColumn("cell", F.explode(cells))
               .join(sketches, "node")
-              .select("key", "cell.left", "cell.right", "block", "node", "component", "size", "sketch",
+              .select("whole", "key", "cell.left", "cell.right", "block", "node", "component", "size", "sketch",
                       F.filter("keys", lambda k: k < F.col("key")).alias("earlier")))
 
     def compare(cell: pa.Table) -> pa.Table:
@@ -356,7 +374,7 @@ def pairs_across(candidates: DataFrame, components: DataFrame, described: DataFr
         close = close[np.array([earlier[a].isdisjoint(earlier[b]) for a, b in close.tolist()], dtype=bool)]
         return pa.table({"a": close[:, 0], "b": close[:, 1]})
 
-    return placed.groupBy("key", "left", "right").applyInArrow(compare, "a long, b long")
+    return placed.groupBy("whole", "key", "left", "right").applyInArrow(compare, "a long, b long")
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
