@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.ticks_builder import tick_rows, ticks_frame
+from tickcast.operators import direction, kernels
 from tickcast.operators import forecast as fc
-from tickcast.operators import kernels
 from tickcast.operators.enrich import enrich_numbered
 from tickcast.operators.ticks import ordered_ticks
 from tickcast.operators.windows import trailing_windows
+from tickcast.plans import forecasts
+from tickcast.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +124,41 @@ def test_enrichment_invariants_on_odd_tables(spark, odd_root):
     warm = forecasts.forecast_warmup_fallback(spark, odd_root)
     joined = warm.join(enriched.select("seq", F.col("final_forecast").alias("f")), "seq")
     assert joined.where(F.col("f") != F.col("final_forecast")).count() == 0
+
+
+def test_forecasts_by_order_agree_with_the_last_price_and_the_fixed_order(windows):
+    later = windows.where("k >= 10")
+    fixed = {r["seq"]: r["arima_pred"] for r in fc.arima_mle_forecast(later).collect()}
+    for row in fc.arima_order_forecasts(later, [0, 2, 5]).collect():
+        assert row["by_order"][0] == row["price"]
+        assert row["by_order"][2] == pytest.approx(fixed[row["seq"]], rel=1e-9)
+
+
+def test_lag_backtest_judges_all_orders_on_the_same_ticks(spark, odd_root):
+    found = forecasts.arima_order_backtest(spark, odd_root, most_lags=1).toPandas().pivot(index="symbol", columns="ar_order")
+    assert (found["forecasts"][0] == found["forecasts"][1]).all()
+    ticks = ordered_ticks(read_table(spark, odd_root, "trade_ticks")).toPandas().sort_values(["symbol", "k"])
+    ticks["error"] = (ticks.groupby("symbol")["price"].shift(-1) - ticks["price"]).abs()
+    expected = ticks[(ticks["k"] >= 10) & ticks["error"].notna()].groupby("symbol")["error"].mean()
+    assert found["mean_abs_error"][0].to_dict() == pytest.approx(expected.to_dict())
+
+
+def test_shared_forecaster_beats_the_last_price_on_later_ticks(spark, sf_mid):
+    found = forecasts.train_shared_forecaster(spark, sf_mid).toPandas()
+    assert found["forecasts"].sum() > 1000 and found["closer"].sum() > 1.1 * found["farther"].sum()
+    model, last = ((found[c] * found["forecasts"]).sum() for c in ("model_error", "last_price_error"))
+    assert model <= 1.01 * last
+
+
+def test_direction_model_learns_reversals_and_can_be_loaded(spark, scratch):
+    # Made-up prices that go up and down in turn; the chunks are small enough for several per symbol.
+    ticks = ordered_ticks(ticks_frame(spark, tick_rows([100.0 + i % 2 for i in range(60)]) + tick_rows([5.0] * 3, "FLAT", 100)))
+    moves = direction.with_recent_moves(ticks, size=5, chunk_rows=10)
+    assert moves.count() == 63
+    direction.train_direction_model(moves).save(f"{scratch}/model")
+    scored = direction.forecast_direction(moves, PipelineModel.load(f"{scratch}/model")).where("k > 1").collect()
+    for row in scored:
+        expected = 0 if row["symbol"] == "FLAT" else 1 if row["price"] == 100 else -1
+        assert np.sign(row["forecast"] - row["price"]) == expected
+    with pytest.raises(ValueError, match="nothing to learn"):
+        direction.train_direction_model(moves.where("symbol = 'FLAT'"))

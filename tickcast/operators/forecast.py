@@ -12,6 +12,8 @@ numerically, get (final_forecast, arima_pred, xgboost_resid) = (price, 0.0, 0.0)
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -165,3 +167,24 @@ def residual_training_rows(windows: DataFrame) -> DataFrame:
     train = F.transform(F.arrays_zip("vols", "residuals"), lambda pair, i: row(i, pair["vols"], pair["residuals"], False))
     score = F.array(row(F.size("prices"), F.element_at("vols", -1), F.lit(None), True))
     return windows.select("seq", "symbol", F.explode(F.concat(train, score)).alias("_row")).select("seq", "symbol", "_row.*")
+
+
+def arima_order_forecasts(windows: DataFrame, orders: Sequence[int]) -> DataFrame:
+    """Add ``by_order``: the ARIMA(p,1,0) forecast of each window for every p of ``orders``.
+
+    With p = 0, and where a fit fails, that is the last price.
+    """
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def fit_orders(prices: pd.Series) -> pd.Series:
+        found = np.empty((len(prices), len(orders)))
+        for sl in _slices(len(prices)):
+            p, n = kernels.pad(list(prices.iloc[sl]))
+            last = p[np.arange(len(n)), n - 1]
+            for place, order in enumerate(orders):
+                forecast, _, ok = kernels.arima_fit(p, n, order) if order else (last, None, True)
+                found[sl, place] = np.where(ok, forecast, last)
+        return pd.Series(list(found))
+
+    ship_package(windows.sparkSession)
+    return windows.withColumn("by_order", fit_orders("prices"))
