@@ -175,6 +175,35 @@ def test_page_text_keeps_the_introduction_of_an_article_with_sections(spark, tag
     assert lines[:3] == ["Head", "Introduction.", "Part"] and lines[-1] == "End." and len(lines) == 7
 
 
+RUNNING = "<p>" + "Some running text. " * 20 + "</p>"
+COMMENTS = "<div class='comments'>" + "<article><h1>Re</h1><p>A reader's opinion, longer than all the rest.</p></article>" * 30 + "</div>"
+
+
+@pytest.mark.parametrize("page, first, last", [
+    (f"<body><div class='has-sidebar'><article><h1>Head</h1>{RUNNING}</article><div class='sidebar'>Side</div></div>", "Head", None),
+    (f"<body><form id='page'><div class='post'><h1>Head</h1>{RUNNING}</div><footer>Foot</footer></form>", "Head", None),
+    (f"<body><article><h1>Head</h1>{RUNNING}<section class='related-work'><h2>Related work</h2><p>Others.</p></section>"
+     "<section id='search-trees'><h2>Search trees</h2><p>Trees.</p></section>"
+     "<div class='related-posts'><h3>Related posts</h3><a href='/x'>One more post with a long title</a></div></article>", "Head", "Trees."),
+    (f"<body><article><h1>Head</h1>{RUNNING}</article>{COMMENTS}", "Head", None),
+    ("Only text <b>without</b> a container<div></div>", "Only text without a container", "Only text without a container"),
+])
+def test_names_of_containers_do_not_hide_an_article(page, first, last):
+    lines = html_text.main_text(page, None).split("\n")
+    assert (lines[0], lines[-1]) == (first, last or ("Some running text. " * 20).strip())
+
+
+def test_many_unclosed_tags_keep_all_text():
+    page = "<div class='a'>x" * 100_000 + "</section>" * 100_000
+    assert html_text.main_text(page, html_text.vote_of("<div class='a'>x")[0]).count("x") == 100_000
+
+
+def test_pages_with_clashing_columns_and_empty_tables(spark):
+    rows = spark.createDataFrame([("http://a.example/", "<p>One", "old", "h", 1)], "url string, html string, text string, host string, votes int")
+    assert html_text.extract_main_text(rows).select("text", "host", "votes").collect() == [("One", "h", 1)]
+    assert html_text.extract_main_text(rows.limit(0)).count() == 0
+
+
 def test_archive_gives_every_payload_back(spark, scratch):
     large, rows = b"<p>" + b"x" * 2000, []
     rows = [(1, "http://a/", large), (2, "http://b/", large), (3, None, None), (4, "http://c/\r\nX: y", b"small"), (5, "u", b"small"), (None, "u", large)]
