@@ -55,6 +55,12 @@ def test_parts_agree_across_jobs(windows):
     assert all(r["xgboost_resid"] == pytest.approx(r["b"], rel=1e-9, abs=1e-9) for r in joined)
 
 
+def test_boosting_accepts_batches_without_any_residuals(spark):
+    early = trailing_windows(ordered_ticks(ticks_frame(spark, tick_rows([5.0, 6.0, 5.5]))), features=["prices", "vols"])
+    out = fc.boosted_residual(fc.arima_residuals(early)).collect()
+    assert [r["xgboost_resid"] for r in out] == [0.0, 0.0, 0.0]
+
+
 def test_zero_first_residual_changes_only_the_correction(windows):
     level = {r["seq"]: r for r in fc.ensemble_forecast(windows).collect()}
     zero = {r["seq"]: r for r in fc.ensemble_forecast(windows, first_residual="zero").collect()}
