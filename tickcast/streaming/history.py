@@ -83,8 +83,8 @@ def roll_history(prices: list[float], vols: list[float], new_prices: np.ndarray,
     for i in range(m):
         end = base + i + 1
         lo = max(0, end - size)
-        price_windows.append(allp[lo:end].tolist())
-        vol_windows.append(allv[lo:end].tolist())
+        price_windows.append(allp[lo:end])
+        vol_windows.append(allv[lo:end])
     return price_windows, vol_windows, vols_new, allp[-size:].tolist(), allv[-size:].tolist()
 
 
