@@ -55,12 +55,14 @@ def round_half_even_6(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def roll_history(prices: list[float], vols: list[float], new_prices: np.ndarray, size: int = WINDOW_SIZE):
+def roll_history(prices: list[float], vols: list[float], new_prices: np.ndarray, size: int = WINDOW_SIZE,
+                 as_lists: bool = True):
     """Extend a history by ``new_prices`` in order.
 
     Returns (windows, vol_windows, vols_new, prices_tail, vols_tail): for every new
     tick its price window and volatility window (oldest first, at most ``size``),
-    its own rounded volatility, and the histories to keep as state.
+    its own rounded volatility, and the histories to keep as state. Without
+    ``as_lists`` the windows are slices of one array, which Arrow copies faster.
     """
     base = len(prices)
     allp = np.concatenate([np.asarray(prices, dtype=np.float64), new_prices.astype(np.float64)])
@@ -83,8 +85,8 @@ def roll_history(prices: list[float], vols: list[float], new_prices: np.ndarray,
     for i in range(m):
         end = base + i + 1
         lo = max(0, end - size)
-        price_windows.append(allp[lo:end])
-        vol_windows.append(allv[lo:end])
+        price_windows.append(allp[lo:end].tolist() if as_lists else allp[lo:end])
+        vol_windows.append(allv[lo:end].tolist() if as_lists else allv[lo:end])
     return price_windows, vol_windows, vols_new, allp[-size:].tolist(), allv[-size:].tolist()
 
 
@@ -110,7 +112,7 @@ def extend_history(history: History, frames: Iterator[pd.DataFrame], order: Sequ
     for start in range(0, len(batch), SLICE_TICKS):
         part = batch.iloc[start:start + SLICE_TICKS]
         windows, vol_windows, vols_new, prices, vols = roll_history(
-            prices, vols, part["price"].to_numpy(dtype=np.float64), size)
+            prices, vols, part["price"].to_numpy(dtype=np.float64), size, as_lists=False)
         out = part[list(passthrough)].copy()
         out["k"] = np.arange(ticks + 1, ticks + 1 + len(part), dtype=np.int64)
         out["realized_volatility"] = vols_new
