@@ -179,6 +179,24 @@ def test_history_is_emitted_in_slices():
     assert state.value[0] == ticks and state.value[1] == prices
 
 
+def test_history_without_windows_gives_the_tick_before():
+    from types import SimpleNamespace
+
+    from tickcast.streaming.history import SLICE_TICKS, make_history_function
+
+    rows = pd.DataFrame({"symbol": "A", "n": range(SLICE_TICKS + 5), "price": 100 + np.arange(SLICE_TICKS + 5) % 13})
+
+    def run(**settings):
+        state = SimpleNamespace(exists=False, get=None, update=lambda value: None)
+        return pd.concat(make_history_function(["n"], ["symbol", "n"], **settings)(("A",), iter([rows]), state), ignore_index=True)
+
+    full, short = run(), run(windows=False)
+    assert list(short.columns) == ["symbol", "n", "k", "realized_volatility", "previous_price", "previous_volatility"]
+    assert short.iloc[0][["previous_price", "previous_volatility"]].isna().all()
+    assert short["previous_price"].tolist()[1:] == [p[-2] for p in full["prices"][1:]]
+    assert short["previous_volatility"].tolist()[1:] == [v[-2] for v in full["vols"][1:]]
+
+
 def test_a_stream_without_usable_messages_gives_an_empty_result(spark, scratch):
     from tickcast.plans.streams import enrich_tick_stream
     from tickcast.schemas import TICK_MESSAGES

@@ -56,13 +56,14 @@ def round_half_even_6(values: np.ndarray) -> np.ndarray:
 
 
 def roll_history(prices: list[float], vols: list[float], new_prices: np.ndarray, size: int = WINDOW_SIZE,
-                 as_lists: bool = True):
+                 as_lists: bool = True, windows: bool = True):
     """Extend a history by ``new_prices`` in order.
 
     Returns (windows, vol_windows, vols_new, prices_tail, vols_tail): for every new
     tick its price window and volatility window (oldest first, at most ``size``),
     its own rounded volatility, and the histories to keep as state. Without
-    ``as_lists`` the windows are slices of one array, which Arrow copies faster.
+    ``as_lists`` the windows are slices of one array, which Arrow copies faster. Without ``windows``
+    both window lists are empty.
     """
     base = len(prices)
     allp = np.concatenate([np.asarray(prices, dtype=np.float64), new_prices.astype(np.float64)])
@@ -82,7 +83,7 @@ def roll_history(prices: list[float], vols: list[float], new_prices: np.ndarray,
     allv = np.concatenate([np.asarray(vols, dtype=np.float64), vols_new])
     price_windows = []
     vol_windows = []
-    for i in range(m):
+    for i in range(m if windows else 0):
         end = base + i + 1
         lo = max(0, end - size)
         price_windows.append(allp[lo:end].tolist() if as_lists else allp[lo:end])
@@ -90,45 +91,46 @@ def roll_history(prices: list[float], vols: list[float], new_prices: np.ndarray,
     return price_windows, vol_windows, vols_new, allp[-size:].tolist(), allv[-size:].tolist()
 
 
-HISTORY_OUTPUT_FIELDS = [
-    T.StructField("k", T.LongType()),
-    T.StructField("realized_volatility", T.DoubleType()),
-    T.StructField("prices", T.ArrayType(T.DoubleType())),
-    T.StructField("vols", T.ArrayType(T.DoubleType())),
-]
+TICK_FIELDS = [T.StructField("k", T.LongType()), T.StructField("realized_volatility", T.DoubleType())]
+WINDOW_FIELDS = [T.StructField("prices", T.ArrayType(T.DoubleType())), T.StructField("vols", T.ArrayType(T.DoubleType()))]
+PREVIOUS_FIELDS = [T.StructField("previous_price", T.DoubleType()), T.StructField("previous_volatility", T.DoubleType())]
 
 
 History = tuple[int, list[float], list[float]]  # ticks so far, last prices, last volatilities
 
 
 def extend_history(history: History, frames: Iterator[pd.DataFrame], order: Sequence[str], passthrough: Sequence[str],
-                   size: int = WINDOW_SIZE) -> Generator[pd.DataFrame, None, History]:
+                   size: int = WINDOW_SIZE, windows: bool = True) -> Generator[pd.DataFrame, None, History]:
     """Sort a symbol's rows of a micro-batch by ``order`` and yield one row per tick: the ``passthrough``
     columns, its ordinal ``k``, volatility and both windows, ``SLICE_TICKS`` ticks at a time. Returns the
-    extended history."""
+    extended history. Without ``windows``, the price and volatility of the tick before take their place."""
     ticks, prices, vols = int(history[0]), list(history[1]), list(history[2])
     batch = pd.concat(list(frames), ignore_index=True)
     batch = batch.sort_values(list(order), kind="stable").reset_index(drop=True)
     for start in range(0, len(batch), SLICE_TICKS):
         part = batch.iloc[start:start + SLICE_TICKS]
-        windows, vol_windows, vols_new, prices, vols = roll_history(
-            prices, vols, part["price"].to_numpy(dtype=np.float64), size, as_lists=False)
+        before, new_prices = (prices[-1:] or [np.nan], vols[-1:] or [np.nan]), part["price"].to_numpy(dtype=np.float64)
+        price_windows, vol_windows, vols_new, prices, vols = roll_history(
+            prices, vols, new_prices, size, as_lists=False, windows=windows)
         out = part[list(passthrough)].copy()
         out["k"] = np.arange(ticks + 1, ticks + 1 + len(part), dtype=np.int64)
         out["realized_volatility"] = vols_new
-        out["prices"] = windows
-        out["vols"] = vol_windows
+        if windows:
+            out["prices"], out["vols"] = price_windows, vol_windows
+        else:
+            out["previous_price"] = np.concatenate([before[0], new_prices[:-1]])
+            out["previous_volatility"] = np.concatenate([before[1], vols_new[:-1]])
         ticks += len(part)
         yield out
     return ticks, prices, vols
 
 
-def make_history_function(order: Sequence[str], passthrough: Sequence[str], size: int = WINDOW_SIZE):
+def make_history_function(order: Sequence[str], passthrough: Sequence[str], size: int = WINDOW_SIZE, windows: bool = True):
     """State function for ``applyInPandasWithState`` around ``extend_history``."""
 
     def advance(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         history = state.get if state.exists else (0, [], [])
-        state.update((yield from extend_history(history, frames, order, passthrough, size)))
+        state.update((yield from extend_history(history, frames, order, passthrough, size, windows)))
 
     return advance
 
@@ -136,8 +138,8 @@ def make_history_function(order: Sequence[str], passthrough: Sequence[str], size
 class HistoryProcessor(StatefulProcessor):
     """``extend_history`` for streams that continue saved histories (symbol, ticks, prices, vols)."""
 
-    def __init__(self, order: Sequence[str], passthrough: Sequence[str], size: int = WINDOW_SIZE) -> None:
-        self.settings = (list(order), list(passthrough), size)
+    def __init__(self, order: Sequence[str], passthrough: Sequence[str], size: int = WINDOW_SIZE, windows: bool = True) -> None:
+        self.settings = (list(order), list(passthrough), size, windows)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("history", HISTORY_STATE)
@@ -155,12 +157,14 @@ class HistoryProcessor(StatefulProcessor):
 
 
 def stream_history(ticks: DataFrame, order: Sequence[str], passthrough: Sequence[str],
-                   key: str = "symbol", size: int = WINDOW_SIZE, initial: DataFrame | None = None) -> DataFrame:
+                   key: str = "symbol", size: int = WINDOW_SIZE, initial: DataFrame | None = None,
+                   windows: bool = True) -> DataFrame:
     """Carry each symbol's history across micro-batches of a streaming tick frame.
 
     Needs ``price`` and the ``order`` columns; emits the ``passthrough`` columns
     (which must include the key) plus ``k``, ``realized_volatility``, ``prices``
-    and ``vols``. The output is append-only.
+    and ``vols``. The output is append-only. Jobs that need no windows leave them out with ``windows=False``
+    and get ``previous_price`` and ``previous_volatility``, a hundredth of the data.
 
     ``initial`` is an optional table of saved histories (key, ticks, prices, vols), one row per key,
     such as one rebuilt from the topic. The stream's first micro-batch starts from it; a restart
@@ -170,13 +174,13 @@ def stream_history(ticks: DataFrame, order: Sequence[str], passthrough: Sequence
 
     spark = ticks.sparkSession
     ship_package(spark)
-    schema = T.StructType([ticks.schema[c] for c in passthrough] + HISTORY_OUTPUT_FIELDS)
+    schema = T.StructType([ticks.schema[c] for c in passthrough] + TICK_FIELDS + (WINDOW_FIELDS if windows else PREVIOUS_FIELDS))
     if initial is None:
         return ticks.groupBy(key).applyInPandasWithState(
-            make_history_function(order, passthrough, size), schema, HISTORY_STATE, "append", "NoTimeout")
+            make_history_function(order, passthrough, size, windows), schema, HISTORY_STATE, "append", "NoTimeout")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     # Spark starts a Python process beside the driver for this operator, which does not see shipped packages.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return ticks.groupBy(key).transformWithStateInPandas(
-        HistoryProcessor(order, passthrough, size), schema, "append", "none",
+        HistoryProcessor(order, passthrough, size, windows), schema, "append", "none",
         initialState=initial.select(key, "ticks", "prices", "vols").groupBy(key))

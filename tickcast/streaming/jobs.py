@@ -82,16 +82,17 @@ def decode_stream(messages: DataFrame, ticks_path: str, quarantine_path: str, ch
     ]
 
 
-def message_history(messages: DataFrame, initial: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+def message_history(messages: DataFrame, initial: DataFrame | None = None, where: Column | None = None,
+                    windows: bool = True) -> DataFrame:
     """Usable messages with each symbol's history carried in checkpointed state,
     ordered by record time, partition and offset; repeats are separate ticks.
     ``where`` may choose among the usable messages. ``initial`` is an optional table of saved
-    histories that the stream continues."""
+    histories that the stream continues. See ``stream_history`` for ``windows``."""
     ticks = msg.valid_messages(messages)
     ticks = ticks if where is None else ticks.where(where)
     return stream_history(ticks, MESSAGE_ORDER,
                           ["symbol", "partition", "offset", "record_timestamp", "price", "volume", "timestamp"],
-                          initial=initial)
+                          initial=initial, windows=windows)
 
 
 def history_stream(messages: DataFrame, out_path: str, checkpoint: str, trigger: Trigger = Trigger(),
@@ -108,9 +109,9 @@ def shock_stream(messages: DataFrame, out_path: str, checkpoint: str, threshold:
 
     A symbol's first ``SHOCK_HISTORY`` ticks raise none. After a flat window any change of the price does.
     """
-    before = F.element_at("vols", -2)
-    change = F.log(F.col("price")) - F.log(F.element_at("prices", -2))
-    alerts = message_history(messages).where(F.col("k") > SHOCK_HISTORY).select(
+    before = F.col("previous_volatility")
+    change = F.log(F.col("price")) - F.log(F.col("previous_price"))
+    alerts = message_history(messages, windows=False).where(F.col("k") > SHOCK_HISTORY).select(
         "partition", "offset", "symbol", "timestamp", "price", change.alias("log_return"), before.alias("volatility")).where(
         F.abs("log_return") > F.lit(threshold) * F.col("volatility"))
     return _file_sink(alerts, out_path, checkpoint, trigger)
