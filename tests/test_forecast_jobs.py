@@ -12,7 +12,7 @@ from tickcast.operators import direction, kernels
 from tickcast.operators import forecast as fc
 from tickcast.operators.enrich import enrich_numbered
 from tickcast.operators.ticks import ordered_ticks
-from tickcast.operators.windows import trailing_windows
+from tickcast.operators.windows import tick_runs, trailing_windows
 from tickcast.plans import forecasts
 from tickcast.sources.tables import read_table
 
@@ -37,6 +37,22 @@ def test_ensemble_udf_equals_kernel(windows):
     assert [r["xgboost_resid"] for r in out] == pytest.approx(list(resid), rel=1e-9, abs=1e-9)
 
 
+def test_forecasts_of_runs_equal_those_of_stored_windows(spark, windows):
+    numbered = windows.select("seq", "symbol", "price", "k")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 70)  # windows reach back over batches
+    try:
+        runs = fc.forecast_runs(tick_runs(numbered, chunk_rows=210, tasks=3), where=F.col("k") % 3 > 0)
+        got = {r["seq"]: r for r in runs.collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert not any("array" in kind for _, kind in runs.dtypes)
+    expected = fc.ensemble_forecast(windows.where(F.col("k") % 3 > 0)).collect()
+    assert len(got) == len(expected)
+    for r in expected:
+        for c in ("price", "realized_volatility", "final_forecast", "arima_pred", "xgboost_resid"):
+            assert got[r["seq"]][c] == pytest.approx(r[c], rel=1e-9, abs=1e-9)
+
+
 def test_warmup_and_flat_windows(windows):
     out = {r["seq"]: r for r in fc.ensemble_forecast(windows).collect()}
     for seq, r in out.items():
