@@ -197,6 +197,29 @@ def test_history_without_windows_gives_the_tick_before():
     assert short["previous_volatility"].tolist()[1:] == [v[-2] for v in full["vols"][1:]]
 
 
+def test_runs_hold_each_price_once_and_give_the_same_windows():
+    from types import SimpleNamespace
+
+    from tickcast.operators.kernels import trailing
+    from tickcast.streaming.history import SLICE_TICKS, make_history_function
+
+    rows = pd.DataFrame({"symbol": "A", "n": range(SLICE_TICKS + 5), "price": 100.0 + np.arange(SLICE_TICKS + 5) % 13})
+
+    def emitted(**settings):
+        state = SimpleNamespace(exists=True, get=(2, [7.0, 8.0], [0.0, 0.1]), update=lambda value: None)
+        return list(make_history_function(["n"], ["symbol", "n", "price"], **settings)(("A",), iter([rows]), state))
+
+    runs = emitted(runs=True)
+    assert [len(r) for r in runs] == [2 + SLICE_TICKS, 99 + 5]
+    for run, full in zip(runs, emitted()):
+        new = np.nonzero(~run["_history"].to_numpy())[0]
+        sizes = run["_window"].to_numpy()[new]
+        assert run.loc[new, ["k", "n"]].to_numpy().tolist() == full[["k", "n"]].to_numpy().tolist()
+        for column, windows in (("price", "prices"), ("realized_volatility", "vols")):
+            cut = trailing(run[column].to_numpy(), new, sizes)
+            assert all(cut[i, :sizes[i]].tolist() == list(w) for i, w in enumerate(full[windows]))
+
+
 def test_a_stream_without_usable_messages_gives_an_empty_result(spark, scratch):
     from tickcast.plans.streams import enrich_tick_stream
     from tickcast.schemas import TICK_MESSAGES

@@ -63,7 +63,7 @@ def enrich_tick_stream(spark: SparkSession, root: str, starting_offsets: str | d
     messages = read_landed_stream(spark, table_path(root, "tick_messages"), starting_offsets)
     out = os.path.join(work, "enriched")
     queries = [
-        jobs.enrich_stream(jobs.message_history(messages), out, os.path.join(work, "checkpoint")),
+        jobs.enrich_stream(jobs.message_history(messages, runs=True), out, os.path.join(work, "checkpoint")),
         jobs.quarantine_stream(rejected_messages(messages), os.path.join(work, "quarantine"),
                                os.path.join(work, "checkpoint_quarantine")),
     ]
@@ -91,7 +91,7 @@ def feed_to_enriched_stream(spark: SparkSession, root: str) -> DataFrame:
     topic, out = os.path.join(work, TICK_TOPIC), os.path.join(work, "enriched")
     jobs.await_all(jobs.publish_feed_streams(frames, instruments, topic, os.path.join(work, "quarantine"),
                                              os.path.join(work, "checkpoints")))
-    history = jobs.message_history(read_landed_stream(spark, topic))
+    history = jobs.message_history(read_landed_stream(spark, topic), runs=True)
     jobs.await_all([jobs.enrich_stream(history, out, os.path.join(work, "checkpoints", "enrich"))])
     return read_enriched(spark, out)
 
@@ -131,7 +131,7 @@ def backfill_then_stream(spark: SparkSession, root: str, cutover: str = "2026-03
     refresh_table(latest_histories(tk.valid_ticks(past), tk.TICK_ORDER, "seq"), state)
     messages = read_table_stream(spark, root, "tick_messages")
     history = jobs.message_history(messages, initial=read_refreshed(spark, state),
-                                   where=F.col("timestamp") >= F.lit(cutover).cast("timestamp"))
+                                   where=F.col("timestamp") >= F.lit(cutover).cast("timestamp"), runs=True)
     jobs.await_all([
         jobs.enrich_stream(history, out, os.path.join(work, "checkpoint")),
         jobs.quarantine_stream(rejected_messages(messages), os.path.join(work, "quarantine"),
@@ -151,7 +151,7 @@ def stream_enrich_from_state(spark: SparkSession, root: str, lost_at: str = "202
     starts = {row["partition"]: row["first"] for row in (
         topic.where(recorded_later).groupBy("partition").agg(F.min("offset").alias("first")).collect())}
     messages = read_landed_stream(spark, table_path(root, "tick_messages"), starts).where(recorded_later)
-    history = jobs.message_history(messages, initial=read_refreshed(spark, state))
+    history = jobs.message_history(messages, initial=read_refreshed(spark, state), runs=True)
     jobs.await_all([jobs.enrich_stream(history, out, os.path.join(work, "checkpoint"))])
     return read_enriched(spark, out)
 

@@ -93,6 +93,7 @@ def roll_history(prices: list[float], vols: list[float], new_prices: np.ndarray,
 
 TICK_FIELDS = [T.StructField("k", T.LongType()), T.StructField("realized_volatility", T.DoubleType())]
 WINDOW_FIELDS = [T.StructField("prices", T.ArrayType(T.DoubleType())), T.StructField("vols", T.ArrayType(T.DoubleType()))]
+RUN_FIELDS = [T.StructField("_run", T.LongType()), T.StructField("_history", T.BooleanType()), T.StructField("_window", T.IntegerType())]
 PREVIOUS_FIELDS = [T.StructField("previous_price", T.DoubleType()), T.StructField("previous_volatility", T.DoubleType())]
 
 
@@ -100,22 +101,26 @@ History = tuple[int, list[float], list[float]]  # ticks so far, last prices, las
 
 
 def extend_history(history: History, frames: Iterator[pd.DataFrame], order: Sequence[str], passthrough: Sequence[str],
-                   size: int = WINDOW_SIZE, windows: bool = True) -> Generator[pd.DataFrame, None, History]:
+                   size: int = WINDOW_SIZE, windows: bool = True, runs: bool = False) -> Generator[pd.DataFrame, None, History]:
     """Sort a symbol's rows of a micro-batch by ``order`` and yield one row per tick: the ``passthrough``
     columns, its ordinal ``k``, volatility and both windows, ``SLICE_TICKS`` ticks at a time. Returns the
-    extended history. Without ``windows``, the price and volatility of the tick before take their place."""
+    extended history. Without ``windows``, the price and volatility of the tick before take their place.
+    With ``runs``, every slice is a run as ``operators.windows.tick_runs`` gives them."""
     ticks, prices, vols = int(history[0]), list(history[1]), list(history[2])
     batch = pd.concat(list(frames), ignore_index=True)
     batch = batch.sort_values(list(order), kind="stable").reset_index(drop=True)
     for start in range(0, len(batch), SLICE_TICKS):
         part = batch.iloc[start:start + SLICE_TICKS]
+        earlier = prices, vols
         before, new_prices = (prices[-1:] or [np.nan], vols[-1:] or [np.nan]), part["price"].to_numpy(dtype=np.float64)
         price_windows, vol_windows, vols_new, prices, vols = roll_history(
-            prices, vols, new_prices, size, as_lists=False, windows=windows)
+            prices, vols, new_prices, size, as_lists=False, windows=windows and not runs)
         out = part[list(passthrough)].copy()
         out["k"] = np.arange(ticks + 1, ticks + 1 + len(part), dtype=np.int64)
         out["realized_volatility"] = vols_new
-        if windows:
+        if runs:
+            out = _as_run(out, new_prices, vols_new, *earlier, size)
+        elif windows:
             out["prices"], out["vols"] = price_windows, vol_windows
         else:
             out["previous_price"] = np.concatenate([before[0], new_prices[:-1]])
@@ -125,12 +130,27 @@ def extend_history(history: History, frames: Iterator[pd.DataFrame], order: Sequ
     return ticks, prices, vols
 
 
-def make_history_function(order: Sequence[str], passthrough: Sequence[str], size: int = WINDOW_SIZE, windows: bool = True):
+def _as_run(ticks: pd.DataFrame, new_prices: np.ndarray, new_vols: np.ndarray, prices: list[float], vols: list[float],
+            size: int) -> pd.DataFrame:
+    """``ticks`` behind the earlier ones that their windows reach back to, of which only price and volatility count."""
+    lead = min(len(prices), size - 1)
+    place = np.arange(-lead, len(ticks))
+    run = ticks.iloc[np.maximum(place, 0)].reset_index(drop=True)
+    first = int(ticks["k"].iloc[0])
+    run["k"], run["_run"] = first + place, first
+    run["price"] = np.concatenate([prices[len(prices) - lead:], new_prices])
+    run["realized_volatility"] = np.concatenate([vols[len(vols) - lead:], new_vols])
+    run["_history"], run["_window"] = place < 0, np.minimum(place + lead + 1, size).astype(np.int32)
+    return run
+
+
+def make_history_function(order: Sequence[str], passthrough: Sequence[str], size: int = WINDOW_SIZE, windows: bool = True,
+                          runs: bool = False):
     """State function for ``applyInPandasWithState`` around ``extend_history``."""
 
     def advance(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         history = state.get if state.exists else (0, [], [])
-        state.update((yield from extend_history(history, frames, order, passthrough, size, windows)))
+        state.update((yield from extend_history(history, frames, order, passthrough, size, windows, runs)))
 
     return advance
 
@@ -138,8 +158,9 @@ def make_history_function(order: Sequence[str], passthrough: Sequence[str], size
 class HistoryProcessor(StatefulProcessor):
     """``extend_history`` for streams that continue saved histories (symbol, ticks, prices, vols)."""
 
-    def __init__(self, order: Sequence[str], passthrough: Sequence[str], size: int = WINDOW_SIZE, windows: bool = True) -> None:
-        self.settings = (list(order), list(passthrough), size, windows)
+    def __init__(self, order: Sequence[str], passthrough: Sequence[str], size: int = WINDOW_SIZE, windows: bool = True,
+                 runs: bool = False) -> None:
+        self.settings = (list(order), list(passthrough), size, windows, runs)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("history", HISTORY_STATE)
@@ -158,13 +179,14 @@ class HistoryProcessor(StatefulProcessor):
 
 def stream_history(ticks: DataFrame, order: Sequence[str], passthrough: Sequence[str],
                    key: str = "symbol", size: int = WINDOW_SIZE, initial: DataFrame | None = None,
-                   windows: bool = True) -> DataFrame:
+                   windows: bool = True, runs: bool = False) -> DataFrame:
     """Carry each symbol's history across micro-batches of a streaming tick frame.
 
     Needs ``price`` and the ``order`` columns; emits the ``passthrough`` columns
     (which must include the key) plus ``k``, ``realized_volatility``, ``prices``
     and ``vols``. The output is append-only. Jobs that need no windows leave them out with ``windows=False``
-    and get ``previous_price`` and ``previous_volatility``, a hundredth of the data.
+    and get ``previous_price`` and ``previous_volatility``, a hundredth of the data. Jobs that forecast take
+    ``runs=True``, which gives each price once and not in a hundred windows (see ``operators.windows.tick_runs``).
 
     ``initial`` is an optional table of saved histories (key, ticks, prices, vols), one row per key,
     such as one rebuilt from the topic. The stream's first micro-batch starts from it; a restart
@@ -174,13 +196,14 @@ def stream_history(ticks: DataFrame, order: Sequence[str], passthrough: Sequence
 
     spark = ticks.sparkSession
     ship_package(spark)
-    schema = T.StructType([ticks.schema[c] for c in passthrough] + TICK_FIELDS + (WINDOW_FIELDS if windows else PREVIOUS_FIELDS))
+    schema = T.StructType([ticks.schema[c] for c in passthrough] + TICK_FIELDS
+                          + (RUN_FIELDS if runs else WINDOW_FIELDS if windows else PREVIOUS_FIELDS))
     if initial is None:
         return ticks.groupBy(key).applyInPandasWithState(
-            make_history_function(order, passthrough, size, windows), schema, HISTORY_STATE, "append", "NoTimeout")
+            make_history_function(order, passthrough, size, windows, runs), schema, HISTORY_STATE, "append", "NoTimeout")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     # Spark starts a Python process beside the driver for this operator, which does not see shipped packages.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return ticks.groupBy(key).transformWithStateInPandas(
-        HistoryProcessor(order, passthrough, size, windows), schema, "append", "none",
+        HistoryProcessor(order, passthrough, size, windows, runs), schema, "append", "none",
         initialState=initial.select(key, "ticks", "prices", "vols").groupBy(key))

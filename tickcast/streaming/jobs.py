@@ -23,7 +23,7 @@ from tickcast.functions.numeric import is_positive_price
 from tickcast.functions.time import epoch_ms_to_timestamp
 from tickcast.operators import frames as fr
 from tickcast.operators import messages as msg
-from tickcast.operators.enrich import enrich_windows
+from tickcast.operators.enrich import enrich_runs, enrich_windows
 from tickcast.operators.ticks import filter_symbols, subscribed_symbols
 from tickcast.operators.windows import fit_tasks
 from tickcast.schemas import ENRICHED_COLUMNS
@@ -83,16 +83,16 @@ def decode_stream(messages: DataFrame, ticks_path: str, quarantine_path: str, ch
 
 
 def message_history(messages: DataFrame, initial: DataFrame | None = None, where: Column | None = None,
-                    windows: bool = True) -> DataFrame:
+                    windows: bool = True, runs: bool = False) -> DataFrame:
     """Usable messages with each symbol's history carried in checkpointed state,
     ordered by record time, partition and offset; repeats are separate ticks.
     ``where`` may choose among the usable messages. ``initial`` is an optional table of saved
-    histories that the stream continues. See ``stream_history`` for ``windows``."""
+    histories that the stream continues. See ``stream_history`` for ``windows`` and ``runs``."""
     ticks = msg.valid_messages(messages)
     ticks = ticks if where is None else ticks.where(where)
     return stream_history(ticks, MESSAGE_ORDER,
                           ["symbol", "partition", "offset", "record_timestamp", "price", "volume", "timestamp"],
-                          initial=initial, windows=windows)
+                          initial=initial, windows=windows, runs=runs)
 
 
 def history_stream(messages: DataFrame, out_path: str, checkpoint: str, trigger: Trigger = Trigger(),
@@ -131,8 +131,11 @@ def enrich_batch_writer(out_path: str, checkpoint: str, jdbc: JdbcTarget | None
             if batch.isEmpty():
                 return
             # The stateful output is partitioned by symbol; spread the fits evenly.
-            spread = batch.repartition(fit_tasks(spark))
-            enriched = enriched_rows(enrich_windows(spread, first_residual, keep=()))
+            if "_run" in batch.columns:
+                enriched = enrich_runs(batch.repartition(fit_tasks(spark), "symbol", "_run"), first_residual, keep=())
+            else:
+                enriched = enrich_windows(batch.repartition(fit_tasks(spark)), first_residual, keep=())
+            enriched = enriched_rows(enriched)
             if jdbc is not None:
                 enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
             enriched_table(spark, out_path).append(enriched, stream, batch_id)
