@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -184,3 +188,22 @@ def test_direction_model_learns_reversals_and_can_be_loaded(spark, scratch):
         assert np.sign(row["forecast"] - row["price"]) == expected
     with pytest.raises(ValueError, match="nothing to learn"):
         direction.train_direction_model(moves.where("symbol = 'FLAT'"))
+
+
+def test_fit_workers_keep_the_memory_of_freed_arrays():
+    code = """
+import resource, sys
+import numpy as np
+from tickcast.operators.forecast import _slices
+list(_slices(1))
+faults = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+work = lambda: [np.ones(100_000) for _ in range(8)]
+work()
+before = faults()
+for _ in range(50):
+    work()
+print(faults() - before)
+"""
+    run = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True,
+                         cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    assert int(run.stdout) < 5000  # about 20,000 with the default settings

@@ -12,6 +12,8 @@ numerically, get (final_forecast, arima_pred, xgboost_resid) = (price, 0.0, 0.0)
 
 from __future__ import annotations
 
+import ctypes
+import functools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -35,7 +37,20 @@ ENSEMBLE_TYPE = T.StructType([
 ])
 
 
+@functools.cache
+def reuse_freed_memory() -> bool:
+    """Let this Python worker keep the memory of freed arrays for the next ones; returns whether it does.
+
+    The kernels make many short-lived arrays of about a megabyte. By default the GNU C library gives each back to the
+    system, and with several workers on a machine, getting new pages takes longer than the arithmetic.
+    """
+    trim_threshold, mmap_threshold = -1, -3  # the numbers of these settings in malloc.h
+    mallopt = getattr(ctypes.CDLL(None), "mallopt", None)  # other C libraries have none
+    return mallopt is not None and bool(mallopt(mmap_threshold, 32 << 20) and mallopt(trim_threshold, 256 << 20))
+
+
 def _slices(n: int):
+    reuse_freed_memory()
     for start in range(0, n, KERNEL_SLICE):
         yield slice(start, min(n, start + KERNEL_SLICE))
 
